@@ -17,17 +17,24 @@ Plan notes:
 
 from __future__ import annotations
 
+import sys
+
 import math
 from collections import Counter
 
 import pandas as pd
 from pyspark.ml.feature import StopWordsRemover
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
 from revlens.operators.ranking import top_n, top_n_per_group
 
+# The task-side helpers below travel with the job by value, so executors need
+# not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 DEFAULT_VOCAB_SIZE = 10000
 DEFAULT_KEYWORDS = 5
 WHITESPACE_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"

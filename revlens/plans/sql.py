@@ -218,3 +218,52 @@ SELECT CAST(row_number() OVER (ORDER BY review_count DESC, reviewerID) AS INTEGE
 FROM (SELECT reviewerID, userId AS user_id, count(rating) AS review_count FROM frame GROUP BY reviewerID, userId)
 ORDER BY review_count DESC, reviewerID LIMIT 5
 """
+
+# Request resolution: exact key first, then an all-digit reference as a user index.
+_RESOLVED = _SPLIT + """,
+resolved AS (
+  SELECT r.request_id, r.user_ref,
+         coalesce(k.user_id, i.user_id) AS user_id,
+         CASE WHEN k.user_id IS NOT NULL THEN 'key' WHEN i.user_id IS NOT NULL THEN 'index' ELSE 'unknown' END AS how,
+         CAST(coalesce(r.num_recs, 10) AS INTEGER) AS num_recs_used
+  FROM rec_requests r
+  LEFT JOIN user_dict k ON k.reviewerID = r.user_ref
+  LEFT JOIN user_dict i ON k.user_id IS NULL AND regexp_full_match(r.user_ref, '[0-9]+')
+                        AND i.user_id = TRY_CAST(r.user_ref AS BIGINT))
+"""
+
+RESOLVE_REQUEST_USERS_SQL = _RESOLVED + "SELECT * FROM resolved"
+
+USER_HISTORY_SQL = _RESOLVED + """
+SELECT userId, itemId, rating, weighted_rating, reviewerID, asin FROM frame
+WHERE userId IN (SELECT user_id FROM resolved WHERE user_id IS NOT NULL)
+"""
+
+ACTIVITY_LEVELS_SQL = _SPLIT + """
+SELECT userId AS user_id, count(*) AS test_rows,
+       CASE WHEN count(*) < 5 THEN 'low' WHEN count(*) < 20 THEN 'medium' ELSE 'high' END AS level
+FROM split_frame WHERE split = 'test' GROUP BY userId
+"""
+
+
+USER_PROFILES_SQL = _FRAME + """
+SELECT userId AS user_id, avg(rating) AS avg_rating, avg(sentiment_score) AS avg_sentiment,
+       avg(engagement_score) AS avg_engagement, count(rating) AS review_count
+FROM frame GROUP BY userId
+"""
+
+SCALE_PROFILES_SQL = _FRAME + """,
+profiles AS (
+  SELECT userId AS user_id, avg(rating) AS a, avg(sentiment_score) AS s, avg(engagement_score) AS e,
+         CAST(count(rating) AS DOUBLE) AS c
+  FROM frame GROUP BY userId),
+bounds AS (
+  SELECT min(a) AS a0, max(a) AS a1, min(s) AS s0, max(s) AS s1, min(e) AS e0, max(e) AS e1,
+         min(c) AS c0, max(c) AS c1 FROM profiles)
+SELECT user_id,
+       CASE WHEN a1 = a0 THEN 0.5 ELSE (a - a0) / (a1 - a0) END AS s_avg_rating,
+       CASE WHEN s1 = s0 THEN 0.5 ELSE (s - s0) / (s1 - s0) END AS s_avg_sentiment,
+       CASE WHEN e1 = e0 THEN 0.5 ELSE (e - e0) / (e1 - e0) END AS s_avg_engagement,
+       CASE WHEN c1 = c0 THEN 0.5 ELSE (c - c0) / (c1 - c0) END AS s_review_count
+FROM profiles CROSS JOIN bounds
+"""
