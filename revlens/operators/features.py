@@ -34,6 +34,21 @@ MODEL_FRAME_COLUMNS = [
 SPLIT_SEED = 42
 
 
+MODELLING_COLUMNS = [
+    "reviewerID", "asin", "rating", "weighted_rating", "sentiment_score", "review_length", "recency",
+]
+
+
+def modelling_rows(clean: DataFrame) -> DataFrame:
+    """The columns of cleaned reviews that statistics and the model frame read (no text).
+
+    Storing this slim table once lets the per-key statistics, the
+    dictionaries and the model frame read it instead of re-reading the
+    review text for each of them.
+    """
+    return clean.select(*MODELLING_COLUMNS)
+
+
 def _modelable() -> F.Column:
     return F.col("reviewerID").isNotNull() & F.col("asin").isNotNull() & F.col("rating").isNotNull()
 

@@ -11,15 +11,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import cleaning, features
-from revlens.sources.readers import read_reviews, table_path
+from revlens.sources.readers import read_reviews, spread, table_path
 from revlens.sources.storage import load_table, new_run_dir, save_table, write_and_reload
 
 AS_OF = cleaning.DEFAULT_AS_OF
 
 
 def raw_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The seven used fields of ``reviews`` read with a declared schema."""
-    return read_reviews(spark, table_path(data_dir, "reviews"))
+    """The seven used fields of ``reviews`` read with a declared schema, spread over the cluster."""
+    return spread(read_reviews(spark, table_path(data_dir, "reviews")))
 
 
 def cleaned(spark: SparkSession, data_dir: str, as_of=AS_OF) -> DataFrame:
@@ -58,15 +58,17 @@ def model_frame_tables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> dict[
     """Build and store the model frame with its user and product dictionaries.
 
     Returns the stored ``model_frame``, ``users`` and ``items`` tables and the
-    ``path`` they live under.  Storing the frame once lets every later step
+    ``path`` they live under.  The review text is read once: the cleaned rows
+    are stored without it, and statistics, dictionaries and frame are built
+    from that slim table.  Storing the frame once lets every later step
     (description, segmentation, splitting, training) read it instead of
     recomputing the cleaning and the joins.
     """
     base = new_run_dir(spark, "model_frame")
-    clean = cleaned(spark, data_dir, as_of)
-    users = write_and_reload(features.index_users(clean), f"{base}/users")
-    items = write_and_reload(features.index_items(clean), f"{base}/items")
-    frame = write_and_reload(features.review_features(clean, users, items), f"{base}/frame")
+    rows = write_and_reload(features.modelling_rows(cleaned(spark, data_dir, as_of)), f"{base}/rows")
+    users = write_and_reload(features.index_users(rows), f"{base}/users")
+    items = write_and_reload(features.index_items(rows), f"{base}/items")
+    frame = write_and_reload(features.review_features(rows, users, items), f"{base}/frame")
     return {"model_frame": frame, "users": users, "items": items, "path": base}
 
 

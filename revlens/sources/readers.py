@@ -28,6 +28,21 @@ def read_reviews(
     return spark.read.schema(schema).format(fmt).load(path)
 
 
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+
+    A Parquet file with one large row group is read by a single task, which
+    would then do all per-row work alone.  When a scan yields fewer
+    partitions than the cluster can run at once, the rows are redistributed
+    round-robin; a scan of many files already has enough partitions and is
+    left as it is, so large inputs pay no extra shuffle.
+    """
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Read recommendation requests with a declared schema."""
     return spark.read.schema(REQUEST_SCHEMA).format(fmt).load(path)
