@@ -36,8 +36,8 @@ ENGLISH_STOP_WORDS = tuple(
     """.split()
 )
 
-# Splits a lower-cased text into ASCII word tokens.
-TOKEN_SPLIT = r"[^a-zA-Z0-9_]+"
+# A token of a lower-cased text: a run of ASCII letters, digits and underscore.
+TOKEN_RUN = r"[a-zA-Z0-9_]+"
 # A word for text measures: a run of Unicode letters, digits and underscore.
 WORD_RUN = r"[\p{L}\p{N}_]+"
 WORD_CHAR = r"[\p{L}\p{N}_]"
@@ -80,10 +80,15 @@ def substring_sentiment(text) -> Column:
 
 
 def tokens(text) -> Column:
-    """Lower-cased ASCII word tokens in order, repeats kept; ``[]`` for NULL text."""
+    """Lower-cased ASCII word tokens in order, repeats kept; ``[]`` for NULL text.
+
+    The pieces between runs of non-word characters, empty ones dropped, are
+    exactly the maximal runs of word characters, so the runs are extracted
+    directly (one regex pass, no filtering of empty pieces).
+    """
     t = _col(text)
-    pieces = F.split(F.lower(t), TOKEN_SPLIT, -1)
-    return F.coalesce(F.filter(pieces, lambda x: x != ""), F.array().cast("array<string>"))
+    runs = F.regexp_extract_all(F.lower(t), F.lit("(" + TOKEN_RUN + ")"), 1)
+    return F.coalesce(runs, F.array().cast("array<string>"))
 
 
 def text_length(text) -> Column:

@@ -39,7 +39,7 @@ DEFAULT_VOCAB_SIZE = 10000
 DEFAULT_KEYWORDS = 5
 WHITESPACE_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
-TERM_STATS_TYPE = "array<struct<term:string,term_index:int,tf:bigint,tfidf:double>>"
+TERM_ARRAYS_TYPE = "term array<string>, term_index array<int>, tf array<bigint>, tfidf array<double>"
 
 
 # ---------------------------------------------------------------- measures
@@ -162,30 +162,30 @@ def term_vocabulary(docs: DataFrame, terms_col: str = "terms",
 
 
 def _term_stats_udf(broadcast_vocab, n_docs: int):
-    """Arrow-batched per-document counting against the broadcast vocabulary."""
+    """Arrow-batched per-document counting against the broadcast vocabulary.
+
+    Returns parallel arrays (terms sorted ascending, vocabulary index, tf,
+    TF-IDF), which cross the Arrow boundary far faster than an array of
+    structs.
+    """
     numerator = n_docs + 1
 
-    @F.pandas_udf(TERM_STATS_TYPE)
-    def term_stats(terms: pd.Series) -> pd.Series:
+    @F.pandas_udf(TERM_ARRAYS_TYPE)
+    def term_stats(terms: pd.Series) -> pd.DataFrame:
         vocab = broadcast_vocab.value
-        out = []
+        out_terms, out_index, out_tf, out_tfidf = [], [], [], []
         for arr in terms:
             counts = Counter(arr) if arr is not None else Counter()
-            row = []
-            for term in sorted(counts):
-                hit = vocab.get(term)
-                if hit is None:
-                    continue
-                index, doc_freq = hit
-                tf = counts[term]
-                row.append({
-                    "term": term,
-                    "term_index": index,
-                    "tf": tf,
-                    "tfidf": tf * math.log(numerator / (doc_freq + 1)),
-                })
-            out.append(row)
-        return pd.Series(out)
+            kept = sorted(t for t in counts if t in vocab)
+            index = [vocab[t][0] for t in kept]
+            tf = [counts[t] for t in kept]
+            out_terms.append(kept)
+            out_index.append(index)
+            out_tf.append(tf)
+            out_tfidf.append([
+                f * math.log(numerator / (vocab[t][1] + 1)) for t, f in zip(kept, tf)
+            ])
+        return pd.DataFrame({"term": out_terms, "term_index": out_index, "tf": out_tf, "tfidf": out_tfidf})
 
     return term_stats
 
@@ -202,7 +202,14 @@ def with_term_stats(docs: DataFrame, vocabulary: DataFrame, n_docs: int,
     entries = vocabulary.select("term", "term_index", "doc_freq").collect()
     vocab = {r["term"]: (int(r["term_index"]), int(r["doc_freq"])) for r in entries}
     bc = spark.sparkContext.broadcast(vocab)
-    return docs.withColumn(out_col, _term_stats_udf(bc, n_docs)(F.col(terms_col)))
+    with_arrays = docs.withColumn("_ta", _term_stats_udf(bc, n_docs)(F.col(terms_col)))
+    stats = F.transform(F.col("_ta.term"), lambda t, i: F.struct(
+        t.alias("term"),
+        F.col("_ta.term_index")[i].alias("term_index"),
+        F.col("_ta.tf")[i].alias("tf"),
+        F.col("_ta.tfidf")[i].alias("tfidf"),
+    ))
+    return with_arrays.withColumn(out_col, stats).drop("_ta")
 
 
 def tfidf_terms(stats_col: str = "_term_stats") -> Column:
