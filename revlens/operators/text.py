@@ -4,7 +4,8 @@ Plan notes:
 
 * Lexicon counts join each row with the lexicon folded into one row of two
   word sets; the broadcast is exactly one row whose size is that of the
-  lexicon, which does not grow with the reviews.
+  lexicon, which does not grow with the reviews.  Past a checked size the
+  lexicon is joined by word instead.
 * The corpus vocabulary is one explode and one partially aggregated
   ``groupBy(term)``; every document contributes each occurrence and, once,
   its presence.
@@ -30,12 +31,17 @@ from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
 from revlens.operators.ranking import top_n, top_n_per_group
+from revlens.sources.storage import shared_dir
 
 # The task-side helpers below travel with the job by value, so executors need
 # not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 DEFAULT_VOCAB_SIZE = 10000
+# Largest vocabulary that per-document scoring broadcasts to the tasks.
+MAX_BROADCAST_VOCAB = 1_000_000
+# Lexicons up to this many entries are broadcast as one row; larger ones are joined.
+LEXICON_BROADCAST_LIMIT = 100_000
 DEFAULT_KEYWORDS = 5
 WHITESPACE_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -86,14 +92,37 @@ def lexicon_sets(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText") -> DataFrame:
-    """Add ``pos_count`` and ``neg_count``: distinct words of the text in each polarity."""
-    words = tx.tokens(F.col(text_col))
-    joined = df.crossJoin(F.broadcast(lexicon_sets(lexicon)))
-    return joined.withColumn("_words", words).select(
+def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
+                        broadcast_limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:
+    """Add ``pos_count`` and ``neg_count``: distinct words of the text in each polarity.
+
+    A lexicon of at most ``broadcast_limit`` entries travels to every task as
+    one row of two word sets.  A larger one is joined instead: each row's
+    distinct words are exploded and joined with the lexicon by word (a
+    shuffle join that adaptive execution may split for very common words),
+    then counted per row and joined back by a frozen row id.
+    """
+    entries = normalized_lexicon(lexicon)
+    if entries.count() <= broadcast_limit:
+        words = tx.tokens(F.col(text_col))
+        joined = df.crossJoin(F.broadcast(lexicon_sets(lexicon)))
+        return joined.withColumn("_words", words).select(
+            *[F.col(c) for c in df.columns],
+            F.size(F.array_intersect("_words", "_pos_words")).alias("pos_count"),
+            F.size(F.array_intersect("_words", "_neg_words")).alias("neg_count"),
+        )
+    shared_dir(df.sparkSession)
+    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    words = keyed.select("_row", F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("word"))
+    hits = words.join(entries, "word").groupBy("_row").agg(
+        F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_count"),
+        F.count_if(F.col("polarity") == "negative").cast("int").alias("neg_count"),
+    )
+    counted = keyed.join(hits, "_row", "left")
+    return counted.select(
         *[F.col(c) for c in df.columns],
-        F.size(F.array_intersect("_words", "_pos_words")).alias("pos_count"),
-        F.size(F.array_intersect("_words", "_neg_words")).alias("neg_count"),
+        F.coalesce("pos_count", F.lit(0)).alias("pos_count"),
+        F.coalesce("neg_count", F.lit(0)).alias("neg_count"),
     )
 
 
@@ -109,9 +138,10 @@ def sentiment_category(score) -> Column:
     return F.when(s > 0.3, "positive").when(s < -0.3, "negative").otherwise("neutral")
 
 
-def with_lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText") -> DataFrame:
+def with_lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
+                           broadcast_limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:
     """Add counts, ``lexicon_sentiment`` and ``sentiment_category``."""
-    counted = with_lexicon_counts(df, lexicon, text_col)
+    counted = with_lexicon_counts(df, lexicon, text_col, broadcast_limit)
     scored = counted.withColumn("lexicon_sentiment", lexicon_score())
     return scored.withColumn("sentiment_category", sentiment_category("lexicon_sentiment"))
 
@@ -242,8 +272,11 @@ def corpus_term_stats(docs: DataFrame, text_col: str = "reviewText",
     """Terms of every document plus ``_term_stats``, and the fitted vocabulary.
 
     ``docs`` should be a stored table: it is read once to fit the vocabulary
-    and the document count and once more to score the documents.
+    and the document count and once more to score the documents.  The
+    vocabulary is broadcast, so its size must be bounded.
     """
+    if vocab_size is None or vocab_size > MAX_BROADCAST_VOCAB:
+        raise ValueError(f"vocab_size must be at most {MAX_BROADCAST_VOCAB} to score documents")
     with_t = with_terms(docs, text_col)
     vocabulary = term_vocabulary(with_t, "terms", vocab_size)
     n_docs = docs.count()

@@ -7,6 +7,7 @@ survives the loss of any executor and cuts the lineage of a long job.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,8 +17,10 @@ def shared_dir(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     Also makes it the SparkContext checkpoint folder, so ``DataFrame.checkpoint``
-    writes there.  Raises when the session names no such folder: a job must not
-    fall back to a disk that only one machine sees.
+    writes there.  A local-mode session without the setting gets a fresh
+    folder of its own (driver and executors share the machine); a cluster
+    session without it is refused, since a job must not fall back to a disk
+    that only one machine sees.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get(
@@ -27,9 +30,12 @@ def shared_dir(spark: SparkSession) -> str:
         current = sc.getCheckpointDir()
         if current:
             return current
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
-        )
+        if not sc.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder every executor can reach"
+            )
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="revlens-"))
+        return sc.getCheckpointDir()
     if sc.getCheckpointDir() is None:
         sc.setCheckpointDir(configured)
     return configured.rstrip("/")
@@ -37,8 +43,7 @@ def shared_dir(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, unique folder path under the shared folder for one job run."""
-    shared_dir(spark)
-    base = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    base = shared_dir(spark)
     return f"{base.rstrip('/')}/revlens/{name}-{uuid.uuid4().hex[:12]}"
 
 

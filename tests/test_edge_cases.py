@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
 from revlens.operators import cleaning, features, metrics, segments
+from revlens.operators import text as ops
 
 RAW = ("reviewerID string, asin string, overall double, reviewText string, summary string, "
        "unixReviewTime bigint, verified boolean")
@@ -133,3 +134,22 @@ def test_split_survives_repartitioning(spark, clean):
     b = {(r["reviewerID"], r["asin"], r["split"])
          for r in features.split_dataset(frame.repartition(7, F.rand(3))).collect()}
     assert a == b
+
+
+def test_large_lexicon_path_matches_broadcast_path(spark):
+    # Made-up reviews and lexicon entries for the test.
+    docs = spark.createDataFrame(
+        [("Good, GOOD and bad soap",), ("nothing here",), (None,), ("awful-bad well-made good",), ("Good",)],
+        "reviewText string",
+    )
+    lexicon = spark.createDataFrame(
+        [("good", "positive"), (" Good ", "positive"), ("bad", "negative"), ("awful", "negative"),
+         ("fine", "positive"), ("fine", "negative"), ("well-made", "positive"), ("  ", "positive")],
+        "word string, polarity string",
+    )
+    small = ops.with_lexicon_counts(docs, lexicon).collect()
+    large = ops.with_lexicon_counts(docs, lexicon, broadcast_limit=0).collect()
+    key = lambda r: (r["reviewText"] or "", r["pos_count"], r["neg_count"])
+    assert sorted(map(key, small)) == sorted(map(key, large))
+    assert sorted(map(key, small)) == [("", 0, 0), ("Good", 1, 0), ("Good, GOOD and bad soap", 1, 1),
+                                       ("awful-bad well-made good", 1, 2), ("nothing here", 0, 0)]
