@@ -180,26 +180,31 @@ def top_items(
 def first_unseen_candidates(
     users: DataFrame,
     history: DataFrame,
+    items: DataFrame,
     pool_size: int = 1000,
     max_candidates: int = 100,
 ) -> DataFrame:
     """Per user, the ``max_candidates`` smallest item ids below ``pool_size`` not in the history.
 
-    ``users`` has ``user_id``; ``history`` has ``(user_id, item_id)``.  The
-    pool is the ``pool_size`` most reviewed items (item ids are ranked by
-    popularity), so each user's candidate list is built from a bounded
-    sequence and the user's own pool history; no table of all pairs exists.
-    Returns ``(user_id, item_id)``.
+    ``users`` has ``user_id``; ``history`` has ``(user_id, item_id)``; ``items``
+    is the item dictionary.  The pool is the items with id below
+    ``pool_size`` (ids rank items by popularity), folded into one row of at
+    most ``pool_size`` ids and broadcast; each user filters it against the
+    user's own pool history, so no table of all pairs exists.  Returns
+    ``(user_id, item_id)``.
     """
+    pool = items.where(F.col("item_id") < pool_size).agg(
+        F.array_sort(F.collect_list(F.col("item_id").cast("int"))).alias("_pool")
+    )
     pool_hist = (
         history.where(F.col("item_id") < pool_size)
         .groupBy("user_id")
         .agg(F.collect_set("item_id").alias("_seen"))
     )
     per_user = users.select("user_id").distinct().join(pool_hist, "user_id", "left")
+    per_user = per_user.crossJoin(F.broadcast(pool))
     seen = F.coalesce(F.col("_seen"), F.array().cast("array<int>"))
-    pool = F.sequence(F.lit(0), F.lit(pool_size - 1))
-    unseen = F.filter(pool, lambda x: ~F.array_contains(seen, x))
+    unseen = F.filter(F.col("_pool"), lambda x: ~F.array_contains(seen, x))
     return per_user.select(
         "user_id", F.explode(F.slice(unseen, 1, max_candidates)).alias("item_id")
     )

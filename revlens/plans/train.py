@@ -43,10 +43,23 @@ def als_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def als_tune(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cross-validate the ALS grid on training rows and report every setting's mean RMSE."""
+    """Cross-validate the ALS grid on training rows and report every setting's mean RMSE.
+
+    The chosen setting is refitted on all training rows; its validation RMSE
+    is stored in ``refit`` beside the grid score table.
+    """
     tables = split_frame_tables(spark, data_dir)
-    scores, _, _, _ = training.tune_als(_train_rows(tables["split_frame"]))
-    return write_and_reload(scores, new_run_dir(spark, "als_tune"))
+    frame = tables["split_frame"]
+    scores, model, (rank, reg, iters), cv_rmse = training.tune_als(_train_rows(frame))
+    base = new_run_dir(spark, "als_tune")
+    validation = training.predict(model, labelled_rows(frame, "validation"))
+    refit = validation.agg(F.sqrt(F.avg((F.col("prediction") - F.col("label")) ** 2)).alias("validation_rmse"))
+    chosen = spark.createDataFrame(
+        [(int(rank), float(reg), int(iters), float(cv_rmse))],
+        "rank int, reg_param double, max_iter int, mean_rmse double",
+    )
+    write_and_reload(chosen.crossJoin(refit), f"{base}/refit")
+    return write_and_reload(scores, f"{base}/grid_scores")
 
 
 def model_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:

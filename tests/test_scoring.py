@@ -46,7 +46,8 @@ def test_top_items_equals_brute_force(spark, block):
 def test_first_unseen_candidates(spark):
     users = spark.createDataFrame([(1,), (2,), (3,)], "user_id int")
     history = spark.createDataFrame([(1, 0), (1, 2), (1, 2), (2, 7), (3, 50)], "user_id int, item_id int")
-    got = scoring.first_unseen_candidates(users, history, pool_size=10, max_candidates=4).collect()
+    items = spark.createDataFrame([(f"P{i}", i) for i in range(12)], "asin string, item_id int")
+    got = scoring.first_unseen_candidates(users, history, items, pool_size=10, max_candidates=4).collect()
     by_user = {}
     for r in got:
         by_user.setdefault(r["user_id"], set()).add(r["item_id"])
