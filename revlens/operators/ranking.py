@@ -5,8 +5,9 @@ position over a table of any size is computed in parallel instead:
 
 1. range-partition the rows on the sort order and sort each partition;
 2. freeze a per-partition row number with ``monotonically_increasing_id``
-   (partition index in the upper bits) and a reliable checkpoint, so a
-   recomputed task cannot renumber rows;
+   (partition index in the upper bits) by writing the rows to a table under
+   the shared folder, so a recomputed task cannot renumber rows (one job; a
+   checkpoint of an unpersisted plan would compute it twice);
 3. count rows per partition -- one row per partition -- and turn the counts
    into offsets with a window over that tiny table;
 4. broadcast the offsets (their size is bounded by the partition count) and
@@ -22,7 +23,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from revlens.sources.storage import shared_dir
+from revlens.sources.storage import new_run_dir, write_and_reload
 
 _LOCAL_BITS = 33
 _LOCAL_MASK = (1 << _LOCAL_BITS) - 1
@@ -36,13 +37,12 @@ def with_global_position(
     ``order`` must be a total order (end it with a unique key) for positions to
     be repeatable.
     """
-    shared_dir(df.sparkSession)
-    ordered = (
+    numbered = (
         df.repartitionByRange(*order)
         .sortWithinPartitions(*order)
         .withColumn("_rl_pos", F.monotonically_increasing_id())
-        .checkpoint(eager=True)
     )
+    ordered = write_and_reload(numbered, new_run_dir(df.sparkSession, "positions"))
     part = F.shiftright(F.col("_rl_pos"), _LOCAL_BITS)
     local = F.col("_rl_pos").bitwiseAND(F.lit(_LOCAL_MASK))
     sizes = ordered.groupBy(part.alias("_rl_part")).agg(F.count(F.lit(1)).alias("_rl_n"))

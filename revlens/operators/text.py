@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
 from revlens.operators.ranking import top_n, top_n_per_group
-from revlens.sources.storage import shared_dir
+from revlens.sources.storage import new_run_dir, write_and_reload
 
 # The task-side helpers below travel with the job by value, so executors need
 # not have this package installed.
@@ -111,8 +111,9 @@ def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "revi
             F.size(F.array_intersect("_words", "_pos_words")).alias("pos_count"),
             F.size(F.array_intersect("_words", "_neg_words")).alias("neg_count"),
         )
-    shared_dir(df.sparkSession)
-    keyed = df.withColumn("_row", F.monotonically_increasing_id()).checkpoint(eager=True)
+    keyed = write_and_reload(
+        df.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(df.sparkSession, "lexicon_rows")
+    )
     words = keyed.select("_row", F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("word"))
     hits = words.join(entries, "word").groupBy("_row").agg(
         F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_count"),
