@@ -21,7 +21,11 @@ be excluded.  It is computed in blocks, the way MLlib ranks all items:
 5. a per-user window keeps the best ``k`` over all item blocks.
 
 The shuffled volume is the factor blocks plus ``k`` candidates per user and
-item block; no all-pairs table is materialized.
+item block; no all-pairs table is materialized.  The user blocks come from
+the requests, so they are usually small: adaptive execution then broadcasts
+them (after measuring their size) and each item-block partition is scored
+where it lies; when they are large the block product falls back to a
+partitioned Cartesian product of blocks.
 """
 
 from __future__ import annotations
