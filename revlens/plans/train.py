@@ -161,5 +161,10 @@ def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     write_and_reload(
         recommend.recommend_for_users(frame, tables["items"], uf, vf), f"{path}/sample_recommendations"
     )
+    active = reports.most_active_users(frame).select("user_id")
+    write_and_reload(
+        recommend.bounded_recommendations(active, tables["items"], frame, uf, vf),
+        f"{path}/bounded_recommendations",
+    )
     summary = stats.dataset_summary(frame).crossJoin(evaluation)
     return write_and_reload(summary, f"{path}/summary_report")
