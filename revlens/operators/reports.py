@@ -43,13 +43,25 @@ def top_n_items(
     clean: DataFrame, n: int | None = 10, sort_col: str = "review_count", ascending: bool = False
 ) -> DataFrame:
     """First ``n`` rows of the product statistics by any column and direction, NULLs last."""
-    stats = item_stats(clean)
-    c = F.col(sort_col)
-    key = c.asc_nulls_last() if ascending else c.desc_nulls_last()
-    ranked = top_n(stats, [key, F.col("asin").asc()], n)
+    ranked = top_n_report(item_stats(clean), n, sort_col, ascending, "asin")
     return ranked.select("rank", "asin", "review_count", "avg_rating", "rating_stddev")
 
 
+def top_n_report(
+    df: DataFrame, n: int | None, sort_col: str, ascending: bool = False, tie_key: str | None = None
+) -> DataFrame:
+    """First ``n`` rows of any frame by ``sort_col`` in either direction, NULLs last, with a rank.
+
+    ``tie_key`` (a unique column) makes the ranking repeatable when sort
+    values tie.
+    """
+    c = F.col(sort_col)
+    order = [c.asc_nulls_last() if ascending else c.desc_nulls_last()]
+    if tie_key:
+        order.append(F.col(tie_key).asc())
+    return top_n(df, order, n)
+
+
 def cold_start_items(model_frame: DataFrame, n: int | None = 10, min_count: int = 5) -> DataFrame:
     """Best mean weighted rating among products with more than ``min_count`` ratings.
 
