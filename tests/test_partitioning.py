@@ -9,7 +9,10 @@ from revlens.sources.readers import read_reviews
 
 
 def _sorted(df):
-    return sorted(tuple(r) for r in df.collect())
+    """Rows in order, floats rounded: sums taken in a different order differ in the last bits."""
+    def norm(v):
+        return round(v, 9) if isinstance(v, float) else v
+    return sorted(tuple(norm(v) for v in r) for r in df.collect())
 
 
 def test_dictionaries_and_frame_ignore_input_partitioning(spark, sf001):
