@@ -99,7 +99,7 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def train_job(spark: SparkSession, data_dir: str, settings=None, parallelism: int = 4) -> DataFrame:
+def train_job(spark: SparkSession, data_dir: str, settings=None, parallelism: int = 8) -> DataFrame:
     """Tune on training rows, refit the best setting, report validation and test metrics, store all.
 
     Stores the bundle (model, dictionaries, split frame, chosen settings) and
