@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 from revlens.operators import metrics, recommend
 from revlens.operators.scoring import score_pairs
 from revlens.plans.prepare import model_frame_tables, split_frame_tables
-from revlens.sources.bundle import Bundle, load_bundle, save_bundle
+from revlens.sources.bundle import Bundle, load_bundle, save_model_parts
 from revlens.sources.readers import read_requests, table_path
-from revlens.sources.storage import new_run_dir, write_and_reload
+from revlens.sources.storage import write_and_reload
 
 
 def requests_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,12 +77,14 @@ def evaluate_job(spark: SparkSession, bundle_path: str) -> DataFrame:
 
 def store_bundle(spark: SparkSession, tables: dict, user_factors: DataFrame, item_factors: DataFrame,
                  settings: dict, model=None) -> str:
-    """Save dictionaries, split frame and factors of a prepared model frame as a bundle; return its path."""
-    path = new_run_dir(spark, "bundle")
-    save_bundle(path, Bundle(
-        users=tables["users"], items=tables["items"], frame=tables["split_frame"],
-        user_factors=user_factors, item_factors=item_factors, settings=settings, model=model,
-    ))
+    """Turn a prepared model-frame folder into a bundle by adding the model parts; return its path.
+
+    The dictionaries and the split-labelled frame already lie in that folder
+    (see :func:`revlens.plans.prepare.split_frame_tables`), so only factors,
+    settings and model are written.
+    """
+    path = tables["path"]
+    save_model_parts(path, user_factors, item_factors, settings, model)
     return path
 
 
