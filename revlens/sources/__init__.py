@@ -6,10 +6,12 @@ from revlens.sources.schemas import (
     REQUEST_SCHEMA,
     REVIEW_FIELDS_SCHEMA,
 )
+from revlens.sources.bundle import Bundle, load_bundle, save_bundle, save_model_parts
 from revlens.sources.readers import (
     read_lexicon,
     read_requests,
     read_reviews,
+    spread,
     table_path,
 )
 from revlens.sources.storage import (
@@ -21,6 +23,11 @@ from revlens.sources.storage import (
 )
 
 __all__ = [
+    "Bundle",
+    "load_bundle",
+    "save_bundle",
+    "save_model_parts",
+    "spread",
     "LEXICON_SCHEMA",
     "RAW_REVIEW_SCHEMA",
     "REQUEST_SCHEMA",
