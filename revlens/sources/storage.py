@@ -51,10 +51,14 @@ def save_table(
     df: DataFrame,
     path: str,
     fmt: str = "parquet",
-    mode: str = "overwrite",
+    mode: str = "errorifexists",
     partition_by: list[str] | None = None,
 ) -> None:
-    """Write ``df`` in any Spark format and save mode."""
+    """Write ``df`` in any Spark format and save mode.
+
+    The default refuses to touch an existing path; pass ``mode="overwrite"``
+    or ``"append"`` to replace or extend a table on purpose.
+    """
     writer = df.write.format(fmt).mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -74,10 +78,11 @@ def load_table(spark: SparkSession, path: str, fmt: str = "parquet", schema=None
 
 
 def write_and_reload(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet and return the stored table.
+    """Write ``df`` as Parquet to a new ``path`` and return the stored table.
 
     The returned frame reads the stored files, so later actions neither
-    recompute nor depend on the plan that produced them.
+    recompute nor depend on the plan that produced them.  An existing path is
+    never replaced.
     """
-    save_table(df, path, "parquet", "overwrite", partition_by)
+    save_table(df, path, "parquet", "errorifexists", partition_by)
     return df.sparkSession.read.parquet(path)
