@@ -210,5 +210,5 @@ def first_unseen_candidates(
     seen = F.coalesce(F.col("_seen"), F.array().cast("array<int>"))
     unseen = F.filter(F.col("_pool"), lambda x: ~F.array_contains(seen, x))
     return per_user.select(
-        "user_id", F.explode(F.slice(unseen, 1, max_candidates)).alias("item_id")
-    )
+        "user_id", F.explode_outer(F.slice(unseen, 1, max_candidates)).alias("item_id")
+    ).where(F.col("item_id").isNotNull())

@@ -8,7 +8,9 @@ Plan notes:
   lexicon is joined by word instead.
 * The corpus vocabulary is one explode and one partially aggregated
   ``groupBy(term)``; every document contributes each occurrence and, once,
-  its presence.
+  its presence.  Explodes are outer explodes followed by a NULL filter: a
+  plain explode lets the optimizer infer a "non-empty array" filter and push
+  it, with the whole tokenizer, below the repartition into the scan task.
 * Per-document term frequencies need a count per distinct term of one array.
   Spark has no built-in for it short of exploding, shuffling and regrouping
   the documents, so an Arrow-batched helper counts terms inside the task
@@ -114,7 +116,9 @@ def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "revi
     keyed = write_and_reload(
         df.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(df.sparkSession, "lexicon_rows")
     )
-    words = keyed.select("_row", F.explode(F.array_distinct(tx.tokens(F.col(text_col)))).alias("word"))
+    words = keyed.select(
+        "_row", F.explode_outer(F.array_distinct(tx.tokens(F.col(text_col)))).alias("word")
+    ).where(F.col("word").isNotNull())
     hits = words.join(entries, "word").groupBy("_row").agg(
         F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_count"),
         F.count_if(F.col("polarity") == "negative").cast("int").alias("neg_count"),
@@ -179,7 +183,8 @@ def term_vocabulary(docs: DataFrame, terms_col: str = "terms",
                     lambda t: F.struct(t.alias("term"), F.lit(0).alias("occ"), F.lit(1).alias("doc"))),
     )
     counts = (
-        docs.select(F.explode(contributions).alias("c"))
+        docs.select(F.explode_outer(contributions).alias("c"))
+        .where(F.col("c").isNotNull())
         .groupBy(F.col("c.term").alias("term"))
         .agg(F.sum("c.occ").alias("total_count"), F.sum("c.doc").alias("doc_freq"))
     )
@@ -288,7 +293,8 @@ def item_top_terms(clean: DataFrame, n: int = 10, text_col: str = "reviewText")
     """Per product, its ``n`` most frequent review terms (count descending, then term)."""
     terms = with_terms(clean.select("asin", text_col), text_col)
     counts = (
-        terms.select("asin", F.explode("terms").alias("term"))
+        terms.select("asin", F.explode_outer("terms").alias("term"))
+        .where(F.col("term").isNotNull())
         .groupBy("asin", "term")
         .agg(F.count(F.lit(1)).alias("term_count"))
     )
