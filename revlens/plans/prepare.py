@@ -57,19 +57,28 @@ def table_round_trip(
 def model_frame_tables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> dict[str, DataFrame]:
     """Build and store the model frame with its user and product dictionaries.
 
-    Returns the stored ``model_frame``, ``users`` and ``items`` tables and the
+    Returns the stored ``model_frame``, its split-labelled form
+    ``split_frame``, the ``users`` and ``items`` dictionaries, and the
     ``path`` they live under.  The review text is read once: the cleaned rows
     are stored without it, and statistics, dictionaries and frame are built
-    from that slim table.  Storing the frame once lets every later step
-    (description, segmentation, splitting, training) read it instead of
-    recomputing the cleaning and the joins.
+    from that slim table.  The frame is stored once, labelled with its split
+    and partitioned by it, so later steps (description, segmentation,
+    training, evaluation) read it instead of recomputing the cleaning and the
+    joins, and a split is read without scanning the others.
     """
     base = new_run_dir(spark, "model_frame")
     rows = write_and_reload(features.modelling_rows(cleaned(spark, data_dir, as_of)), f"{base}/rows")
     users = write_and_reload(features.index_users(rows), f"{base}/users")
     items = write_and_reload(features.index_items(rows), f"{base}/items")
-    frame = write_and_reload(features.review_features(rows, users, items), f"{base}/frame")
-    return {"model_frame": frame, "users": users, "items": items, "path": base}
+    frame = features.review_features(rows, users, items)
+    labelled = write_and_reload(features.split_dataset(frame), f"{base}/split_frame", ["split"])
+    return {
+        "model_frame": labelled.select(*features.MODEL_FRAME_COLUMNS),
+        "split_frame": labelled,
+        "users": users,
+        "items": items,
+        "path": base,
+    }
 
 
 def review_features(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,11 +99,8 @@ def index_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_frame_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
-    """Model frame tables plus the stored split-labelled frame under ``split_frame``."""
-    tables = model_frame_tables(spark, data_dir)
-    labelled = features.split_dataset(tables["model_frame"])
-    tables["split_frame"] = write_and_reload(labelled, f"{tables['path']}/split_frame", ["split"])
-    return tables
+    """Model frame tables; ``split_frame`` holds the frame with its 'train'/'validation'/'test' label."""
+    return model_frame_tables(spark, data_dir)
 
 
 def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
