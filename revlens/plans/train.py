@@ -106,6 +106,11 @@ def train_job(spark: SparkSession, data_dir: str, settings=None, parallelism: in
     the grid score table.  Returns one row with the chosen setting and its
     metrics.
     """
+    return train_bundle(spark, data_dir, settings, parallelism)[0]
+
+
+def train_bundle(spark: SparkSession, data_dir: str, settings=None, parallelism: int = 8):
+    """:func:`train_job` that also returns the path of the stored bundle."""
     tables = split_frame_tables(spark, data_dir)
     frame = tables["split_frame"]
     scores, model, (rank, reg, iters), cv_rmse = training.tune_als(
@@ -125,11 +130,12 @@ def train_job(spark: SparkSession, data_dir: str, settings=None, parallelism: in
         "rank int, reg_param double, max_iter int, cv_rmse double",
     )
     row = head.crossJoin(val_rmse).crossJoin(test)
-    return write_and_reload(row.select(
+    summary = write_and_reload(row.select(
         "rank", "reg_param", "max_iter", "cv_rmse", F.col("v").alias("validation_rmse"),
         F.col("rmse").alias("test_rmse"), F.col("mae").alias("test_mae"), "coverage",
         "high_rating_share",
     ), f"{path}/train_summary")
+    return summary, path
 
 
 def batch_job(spark: SparkSession, data_dir: str) -> DataFrame:

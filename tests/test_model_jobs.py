@@ -4,8 +4,9 @@ import math
 
 import pytest
 
-from revlens.operators import recommend, segments
+from revlens.operators import metrics, recommend, segments, training
 from revlens.plans import describe, prepare, segment, serve, train
+from revlens.sources.bundle import load_bundle
 
 
 def test_approx_summary_within_five_percent(spark, sf001):
@@ -79,3 +80,28 @@ def test_trained_predictions_cover_seen_pairs(spark, sf0001, name):
         assert all(r["prediction_saved"] == r["prediction_loaded"] for r in rows)
     else:
         assert all(r["prediction"] >= 0 for r in rows)
+
+
+def test_round_trip_scores_exactly_the_seen_pairs(spark, sf0001):
+    rows = train.model_round_trip(spark, sf0001).collect()
+    tables = prepare.split_frame_tables(spark, sf0001)
+    frame = tables["split_frame"]
+    train_rows = serve.labelled_rows(frame, "train").collect()
+    seen_users = {r["user_id"] for r in train_rows}
+    seen_items = {r["item_id"] for r in train_rows}
+    test_rows = serve.labelled_rows(frame, "test").collect()
+    expected = sorted((r["user_id"], r["item_id"]) for r in test_rows
+                      if r["user_id"] in seen_users and r["item_id"] in seen_items)
+    assert sorted((r["user_id"], r["item_id"]) for r in rows) == expected
+
+
+def test_train_job_bundle_reloads_to_the_same_metrics(spark, sf0001):
+    summary, path = train.train_bundle(spark, sf0001, settings=[(4, 0.1, 3)], parallelism=1)
+    row = summary.first()
+    loaded = load_bundle(spark, path, with_model=True)
+    assert loaded.settings["rank"] == 4
+    test = serve.labelled_rows(loaded.frame, "test")
+    again = metrics.rating_metrics(training.predict(loaded.model, test, keep_unscored=True)).first()
+    for name, col in [("rmse", "test_rmse"), ("mae", "test_mae"), ("coverage", "coverage"),
+                      ("high_rating_share", "high_rating_share")]:
+        assert math.isclose(again[name], row[col], rel_tol=1e-12)
