@@ -8,6 +8,8 @@ the session's ``spark.checkpoint.dir``; the returned frame reads them back.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens.operators import cleaning, features
@@ -61,15 +63,18 @@ def model_frame_tables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> dict[
     ``split_frame``, the ``users`` and ``items`` dictionaries, and the
     ``path`` they live under.  The review text is read once: the cleaned rows
     are stored without it, and statistics, dictionaries and frame are built
-    from that slim table.  The frame is stored once, labelled with its split
+    from that slim table; the two dictionaries are independent jobs and are
+    submitted together.  The frame is stored once, labelled with its split
     and partitioned by it, so later steps (description, segmentation,
     training, evaluation) read it instead of recomputing the cleaning and the
     joins, and a split is read without scanning the others.
     """
     base = new_run_dir(spark, "model_frame")
     rows = write_and_reload(features.modelling_rows(cleaned(spark, data_dir, as_of)), f"{base}/rows")
-    users = write_and_reload(features.index_users(rows), f"{base}/users")
-    items = write_and_reload(features.index_items(rows), f"{base}/items")
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        users_job = pool.submit(lambda: write_and_reload(features.index_users(rows), f"{base}/users"))
+        items_job = pool.submit(lambda: write_and_reload(features.index_items(rows), f"{base}/items"))
+        users, items = users_job.result(), items_job.result()
     frame = features.review_features(rows, users, items)
     labelled = write_and_reload(features.split_dataset(frame), f"{base}/split_frame", ["split"])
     return {
