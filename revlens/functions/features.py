@@ -12,9 +12,12 @@ SECONDS_PER_DAY = 86400
 
 
 def utc_date(epoch_seconds) -> Column:
-    """Calendar date in UTC of an epoch-seconds column, independent of the session time zone."""
+    """Calendar date in UTC of an epoch-seconds column, independent of the session time zone.
+
+    A value whose day number does not fit a date gives NULL instead of failing the job.
+    """
     c = F.col(epoch_seconds) if isinstance(epoch_seconds, str) else epoch_seconds
-    return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).cast("int"))
+    return F.date_from_unix_date(F.floor(c / SECONDS_PER_DAY).try_cast("int"))
 
 
 def verified_weight(verified="verified") -> Column:

@@ -153,3 +153,12 @@ def test_large_lexicon_path_matches_broadcast_path(spark):
     assert sorted(map(key, small)) == sorted(map(key, large))
     assert sorted(map(key, small)) == [("", 0, 0), ("Good", 1, 0), ("Good, GOOD and bad soap", 1, 1),
                                        ("awful-bad well-made good", 1, 2), ("nothing here", 0, 0)]
+
+
+def test_absurd_epoch_gives_null_date(spark):
+    # Made-up rows with out-of-range review times.
+    rows = [("U1", "P1", 4.0, "long enough text", "s", 10 ** 15, True),
+            ("U1", "P2", 4.0, "long enough text", "s", 0, True)]
+    got = cleaning.clean_reviews(spark.createDataFrame(rows, RAW)).orderBy("asin").collect()
+    assert got[0]["review_date"] is None and got[0]["recency"] is None
+    assert str(got[1]["review_date"]) == "1970-01-01"
