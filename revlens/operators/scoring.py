@@ -31,7 +31,6 @@ partitioned Cartesian product of blocks.
 from __future__ import annotations
 
 import sys
-
 from collections.abc import Iterator
 
 import numpy as np

@@ -20,14 +20,13 @@ Plan notes:
 
 from __future__ import annotations
 
-import sys
-
 import math
+import sys
 from collections import Counter
 
 import pandas as pd
-from pyspark.ml.feature import StopWordsRemover
 from pyspark import cloudpickle
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
