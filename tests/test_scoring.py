@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import ranking, recommend, scoring
+from revlens.operators import ranking, recommend, reports, scoring
 
 
 def _factors(spark, ids, rank, rng, levels):
@@ -89,3 +89,11 @@ def test_top_n_limits_and_ranks(spark):
     assert [r["k"] for r in sorted(ranked, key=lambda r: r["rank"])] == ["a11", "a14", "a17", "a2"]
     everything = ranking.top_n(df, [F.col("v").desc(), F.col("k").asc()], None).collect()
     assert sorted(r["rank"] for r in everything) == list(range(1, 21))
+
+
+def test_top_n_report_sorts_either_way_with_nulls_last(spark):
+    df = spark.createDataFrame([("a", 3), ("b", None), ("c", 1), ("d", 3), ("e", 2)], "k string, v int")
+    up = reports.top_n_report(df, 4, "v", ascending=True, tie_key="k").collect()
+    assert [r["k"] for r in sorted(up, key=lambda r: r["rank"])] == ["c", "e", "a", "d"]
+    down = reports.top_n_report(df, None, "v", ascending=False, tie_key="k").collect()
+    assert [r["k"] for r in sorted(down, key=lambda r: r["rank"])] == ["a", "d", "e", "c", "b"]
