@@ -11,22 +11,14 @@ Plan notes:
   its presence.  Explodes are outer explodes followed by a NULL filter: a
   plain explode lets the optimizer infer a "non-empty array" filter and push
   it, with the whole tokenizer, below the repartition into the scan task.
-* Per-document term frequencies need a count per distinct term of one array.
-  Spark has no built-in for it short of exploding, shuffling and regrouping
-  the documents, so an Arrow-batched helper counts terms inside the task
-  against a broadcast vocabulary (at most ``vocab_size`` entries).  The review
-  rows are never shuffled.
+* Per-document term frequencies use MLlib's count vectorizer built from the
+  fitted vocabulary (hash lookups in the JVM, at most ``vocab_size`` terms);
+  the review rows are never shuffled and no Python runs per row.
 """
 
 from __future__ import annotations
 
-import math
-import sys
-from collections import Counter
-
-import pandas as pd
-from pyspark import cloudpickle
-from pyspark.ml.feature import StopWordsRemover
+from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,19 +26,17 @@ from revlens.functions import text as tx
 from revlens.operators.ranking import top_n, top_n_per_group
 from revlens.sources.storage import new_run_dir, write_and_reload
 
-# The task-side helpers below travel with the job by value, so executors need
-# not have this package installed.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
 DEFAULT_VOCAB_SIZE = 10000
-# Largest vocabulary that per-document scoring broadcasts to the tasks.
-MAX_BROADCAST_VOCAB = 1_000_000
+# Largest vocabulary that per-document scoring ships to the tasks (MLlib's default vocabulary size).
+MAX_BROADCAST_VOCAB = 1 << 18
 # Lexicons up to this many entries are broadcast as one row; larger ones are joined.
 LEXICON_BROADCAST_LIMIT = 100_000
 DEFAULT_KEYWORDS = 5
 WHITESPACE_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
-TERM_ARRAYS_TYPE = "term array<string>, term_index array<int>, tf array<bigint>, tfidf array<double>"
+TERM_STATS_TYPE = "array<struct<term:string,term_index:int,tf:bigint,tfidf:double>>"
+# JSON form of an MLlib vector: its SQL representation.
+VECTOR_JSON_TYPE = "struct<_tf_vector:struct<type:tinyint,size:int,indices:array<int>,values:array<double>>>"
 
 
 # ---------------------------------------------------------------- measures
@@ -196,55 +186,34 @@ def term_vocabulary(docs: DataFrame, terms_col: str = "terms",
     )
 
 
-def _term_stats_udf(broadcast_vocab, n_docs: int):
-    """Arrow-batched per-document counting against the broadcast vocabulary.
-
-    Returns parallel arrays (terms sorted ascending, vocabulary index, tf,
-    TF-IDF), which cross the Arrow boundary far faster than an array of
-    structs.
-    """
-    numerator = n_docs + 1
-
-    @F.pandas_udf(TERM_ARRAYS_TYPE)
-    def term_stats(terms: pd.Series) -> pd.DataFrame:
-        vocab = broadcast_vocab.value
-        out_terms, out_index, out_tf, out_tfidf = [], [], [], []
-        for arr in terms:
-            counts = Counter(arr) if arr is not None else Counter()
-            kept = sorted(t for t in counts if t in vocab)
-            index = [vocab[t][0] for t in kept]
-            tf = [counts[t] for t in kept]
-            out_terms.append(kept)
-            out_index.append(index)
-            out_tf.append(tf)
-            out_tfidf.append([
-                f * math.log(numerator / (vocab[t][1] + 1)) for t, f in zip(kept, tf)
-            ])
-        return pd.DataFrame({"term": out_terms, "term_index": out_index, "tf": out_tf, "tfidf": out_tfidf})
-
-    return term_stats
-
-
 def with_term_stats(docs: DataFrame, vocabulary: DataFrame, n_docs: int,
                     terms_col: str = "terms", out_col: str = "_term_stats") -> DataFrame:
     """Add vocabulary terms of each document with index, tf and TF-IDF, sorted by term.
 
-    ``tfidf = tf * ln((n_docs + 1) / (doc_freq + 1))``.  The vocabulary is a
-    model of at most ``vocab_size`` rows; it is collected once and broadcast,
-    as a fitted count vectorizer is.
+    ``tfidf = tf * ln((n_docs + 1) / (doc_freq + 1))``.  Counting runs in the
+    JVM: a count vectorizer built from the fitted vocabulary (a model of at
+    most ``vocab_size`` terms, collected once like any fitted vectorizer)
+    turns each document into a sparse vector of counts; the vector's indices
+    and values are read back as arrays through its JSON form, and each index
+    looks up its term and document frequency in the vocabulary arrays.
     """
-    spark = docs.sparkSession
-    entries = vocabulary.select("term", "term_index", "doc_freq").collect()
-    vocab = {r["term"]: (int(r["term_index"]), int(r["doc_freq"])) for r in entries}
-    bc = spark.sparkContext.broadcast(vocab)
-    with_arrays = docs.withColumn("_ta", _term_stats_udf(bc, n_docs)(F.col(terms_col)))
-    stats = F.transform(F.col("_ta.term"), lambda t, i: F.struct(
-        t.alias("term"),
-        F.col("_ta.term_index")[i].alias("term_index"),
-        F.col("_ta.tf")[i].alias("tf"),
-        F.col("_ta.tfidf")[i].alias("tfidf"),
+    entries = vocabulary.select("term", "term_index", "doc_freq").orderBy("term_index").collect()
+    if not entries:
+        return docs.withColumn(out_col, F.array().cast(TERM_STATS_TYPE))
+    terms = [r["term"] for r in entries]
+    doc_freqs = [int(r["doc_freq"]) for r in entries]
+    counter = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf_vector")
+    vector = F.from_json(F.to_json(F.struct("_tf_vector")), VECTOR_JSON_TYPE)["_tf_vector"]
+    vocab_terms, vocab_dfs = F.lit(terms), F.lit(doc_freqs)
+    numerator = float(n_docs + 1)
+    stats = F.transform(vector["indices"], lambda idx, pos: F.struct(
+        vocab_terms[idx].alias("term"),
+        idx.alias("term_index"),
+        vector["values"][pos].cast("bigint").alias("tf"),
+        (vector["values"][pos] * F.log(F.lit(numerator) / (vocab_dfs[idx] + 1))).alias("tfidf"),
     ))
-    return with_arrays.withColumn(out_col, stats).drop("_ta")
+    counted = counter.transform(docs)
+    return counted.withColumn(out_col, F.sort_array(stats)).drop("_tf_vector")
 
 
 def tfidf_terms(stats_col: str = "_term_stats") -> Column:

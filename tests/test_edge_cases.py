@@ -162,3 +162,11 @@ def test_absurd_epoch_gives_null_date(spark):
     got = cleaning.clean_reviews(spark.createDataFrame(rows, RAW)).orderBy("asin").collect()
     assert got[0]["review_date"] is None and got[0]["recency"] is None
     assert str(got[1]["review_date"]) == "1970-01-01"
+
+
+def test_term_stats_without_any_terms(spark):
+    docs = ops.with_terms(spark.createDataFrame([(None,), ("the and of",), ("...",)], "reviewText string"))
+    vocab = ops.term_vocabulary(docs)
+    assert vocab.count() == 0
+    rows = ops.with_term_stats(docs, vocab, 3).select(ops.keywords_by_count().alias("k")).collect()
+    assert [r["k"] for r in rows] == [[], [], []]
