@@ -203,17 +203,18 @@ def with_term_stats(docs: DataFrame, vocabulary: DataFrame, n_docs: int,
     terms = [r["term"] for r in entries]
     doc_freqs = [int(r["doc_freq"]) for r in entries]
     counter = CountVectorizerModel.from_vocabulary(terms, inputCol=terms_col, outputCol="_tf_vector")
-    vector = F.from_json(F.to_json(F.struct("_tf_vector")), VECTOR_JSON_TYPE)["_tf_vector"]
+    parsed = F.from_json(F.to_json(F.struct("_tf_vector")), VECTOR_JSON_TYPE)["_tf_vector"]
     vocab_terms, vocab_dfs = F.lit(terms), F.lit(doc_freqs)
     numerator = float(n_docs + 1)
-    stats = F.transform(vector["indices"], lambda idx, pos: F.struct(
+    values = F.col("_tf_counts.values")
+    stats = F.transform(F.col("_tf_counts.indices"), lambda idx, pos: F.struct(
         vocab_terms[idx].alias("term"),
         idx.alias("term_index"),
-        vector["values"][pos].cast("bigint").alias("tf"),
-        (vector["values"][pos] * F.log(F.lit(numerator) / (vocab_dfs[idx] + 1))).alias("tfidf"),
+        values[pos].cast("bigint").alias("tf"),
+        (values[pos] * F.log(F.lit(numerator) / (vocab_dfs[idx] + 1))).alias("tfidf"),
     ))
-    counted = counter.transform(docs)
-    return counted.withColumn(out_col, F.sort_array(stats)).drop("_tf_vector")
+    counted = counter.transform(docs).withColumn("_tf_counts", parsed).drop("_tf_vector")
+    return counted.withColumn(out_col, F.sort_array(stats)).drop("_tf_counts")
 
 
 def tfidf_terms(stats_col: str = "_term_stats") -> Column:
