@@ -97,3 +97,30 @@ def test_top_n_report_sorts_either_way_with_nulls_last(spark):
     assert [r["k"] for r in sorted(up, key=lambda r: r["rank"])] == ["c", "e", "a", "d"]
     down = reports.top_n_report(df, None, "v", ascending=False, tie_key="k").collect()
     assert [r["k"] for r in sorted(down, key=lambda r: r["rank"])] == ["a", "d", "e", "c", "b"]
+
+
+def test_fallback_caps_slots_by_the_popular_list(spark):
+    # Made-up model frame: two products with more than five ratings, one with fewer.
+    rows = [(u, i, 4.0, w, f"U{u}", f"P{i}") for i in range(3) for u in range(7 if i < 2 else 3)
+            for w in [4.8 if i == 0 else 3.2]]
+    frame = spark.createDataFrame(
+        rows, "userId int, itemId int, rating double, weighted_rating double, reviewerID string, asin string")
+    requests = spark.createDataFrame(
+        [(1, "X", 1_000_000_000), (2, "Y", None), (3, "Z", 0), (4, "W", 1)],
+        "request_id bigint, user_ref string, num_recs int")
+    answers = spark.createDataFrame([(4, 1, 0, 2, "P2", 9.0)],
+                                    "request_id bigint, rank int, user_id int, item_id int, asin string, score double")
+    got = recommend.recommend_with_fallback(requests, answers, frame).collect()
+    by_request = {}
+    for r in got:
+        by_request.setdefault(r["request_id"], []).append((r["rank"], r["asin"], r["source"]))
+    assert sorted(by_request[1]) == [(1, "P0", "popular"), (2, "P1", "popular")]
+    assert sorted(by_request[2]) == [(1, "P0", "popular"), (2, "P1", "popular")]
+    assert 3 not in by_request
+    assert by_request[4] == [(1, "P2", "model")]
+
+
+def test_global_position_of_empty_input(spark):
+    empty = spark.createDataFrame([], "key string, n bigint")
+    assert ranking.with_global_position(empty, [F.col("key").asc()], "pos").count() == 0
+    assert ranking.top_n(empty, [F.col("key").asc()], None).count() == 0
