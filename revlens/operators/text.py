@@ -84,18 +84,22 @@ def lexicon_sets(lexicon: DataFrame) -> DataFrame:
 
 
 def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
-                        broadcast_limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:
+                        broadcast_limit: int = LEXICON_BROADCAST_LIMIT,
+                        tokens_col: str | None = None) -> DataFrame:
     """Add ``pos_count`` and ``neg_count``: distinct words of the text in each polarity.
 
     A lexicon of at most ``broadcast_limit`` entries travels to every task as
     one row of two word sets.  A larger one is joined instead: each row's
     distinct words are exploded and joined with the lexicon by word (a
     shuffle join that adaptive execution may split for very common words),
-    then counted per row and joined back by a frozen row id.
+    then counted per row and joined back by a frozen row id.  ``tokens_col``
+    names a column that already holds the text's tokens, to avoid tokenizing
+    twice.
     """
     entries = normalized_lexicon(lexicon)
+    token_expr = F.col(tokens_col) if tokens_col else tx.tokens(F.col(text_col))
     if entries.count() <= broadcast_limit:
-        words = tx.tokens(F.col(text_col))
+        words = token_expr
         joined = df.crossJoin(F.broadcast(lexicon_sets(lexicon)))
         return joined.withColumn("_words", words).select(
             *[F.col(c) for c in df.columns],
@@ -106,7 +110,7 @@ def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "revi
         df.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(df.sparkSession, "lexicon_rows")
     )
     words = keyed.select(
-        "_row", F.explode_outer(F.array_distinct(tx.tokens(F.col(text_col)))).alias("word")
+        "_row", F.explode_outer(F.array_distinct(token_expr)).alias("word")
     ).where(F.col("word").isNotNull())
     hits = words.join(entries, "word").groupBy("_row").agg(
         F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_count"),
@@ -133,9 +137,10 @@ def sentiment_category(score) -> Column:
 
 
 def with_lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
-                           broadcast_limit: int = LEXICON_BROADCAST_LIMIT) -> DataFrame:
+                           broadcast_limit: int = LEXICON_BROADCAST_LIMIT,
+                           tokens_col: str | None = None) -> DataFrame:
     """Add counts, ``lexicon_sentiment`` and ``sentiment_category``."""
-    counted = with_lexicon_counts(df, lexicon, text_col, broadcast_limit)
+    counted = with_lexicon_counts(df, lexicon, text_col, broadcast_limit, tokens_col)
     scored = counted.withColumn("lexicon_sentiment", lexicon_score())
     return scored.withColumn("sentiment_category", sentiment_category("lexicon_sentiment"))
 
@@ -148,14 +153,20 @@ def with_tokens(df: DataFrame, text_col: str = "reviewText", out_col: str = "tok
 
 
 def with_terms(df: DataFrame, text_col: str = "reviewText", out_col: str = "terms",
-               stop_words: list[str] | None = None) -> DataFrame:
-    """Add tokens minus English stop words (case-insensitive), order and repeats kept."""
+               stop_words: list[str] | None = None, tokens_col: str | None = None) -> DataFrame:
+    """Add tokens minus English stop words (case-insensitive), order and repeats kept.
+
+    With ``tokens_col`` the tokens are kept in that column as well.
+    """
     tokenized = with_tokens(df, text_col, "_tokens")
     words = list(stop_words) if stop_words is not None else list(tx.ENGLISH_STOP_WORDS)
     remover = StopWordsRemover(
         inputCol="_tokens", outputCol=out_col, caseSensitive=False, stopWords=words
     )
-    return remover.transform(tokenized).drop("_tokens")
+    removed = remover.transform(tokenized)
+    if tokens_col:
+        return removed.withColumnRenamed("_tokens", tokens_col)
+    return removed.drop("_tokens")
 
 
 def term_vocabulary(docs: DataFrame, terms_col: str = "terms",
@@ -243,7 +254,8 @@ def keywords_by_tfidf(stats_col: str = "_term_stats", n: int = DEFAULT_KEYWORDS)
 
 
 def corpus_term_stats(docs: DataFrame, text_col: str = "reviewText",
-                      vocab_size: int | None = DEFAULT_VOCAB_SIZE) -> tuple[DataFrame, DataFrame]:
+                      vocab_size: int | None = DEFAULT_VOCAB_SIZE,
+                      tokens_col: str | None = None) -> tuple[DataFrame, DataFrame]:
     """Terms of every document plus ``_term_stats``, and the fitted vocabulary.
 
     ``docs`` should be a stored table: it is read once to fit the vocabulary
@@ -252,7 +264,7 @@ def corpus_term_stats(docs: DataFrame, text_col: str = "reviewText",
     """
     if vocab_size is None or vocab_size > MAX_BROADCAST_VOCAB:
         raise ValueError(f"vocab_size must be at most {MAX_BROADCAST_VOCAB} to score documents")
-    with_t = with_terms(docs, text_col)
+    with_t = with_terms(docs, text_col, tokens_col=tokens_col)
     vocabulary = term_vocabulary(with_t, "terms", vocab_size)
     n_docs = docs.count()
     return with_term_stats(with_t, vocabulary, n_docs), vocabulary

@@ -137,8 +137,8 @@ def item_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text measure of each review in one row."""
     docs = _docs(spark, data_dir)
-    scored, _ = ops.corpus_term_stats(docs)
-    scored = ops.with_lexicon_sentiment(scored, _lexicon(spark, data_dir))
+    scored, _ = ops.corpus_term_stats(docs, tokens_col="_tokens")
+    scored = ops.with_lexicon_sentiment(scored, _lexicon(spark, data_dir), tokens_col="_tokens")
     scored = ops.with_text_measures(scored.withColumn("keywords", ops.keywords_by_count()))
     return scored.select(
         *ID_COLUMNS, "reviewText", "pos_count", "neg_count", "lexicon_sentiment",
