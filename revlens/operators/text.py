@@ -2,10 +2,8 @@
 
 Plan notes:
 
-* Lexicon counts join each row with the lexicon folded into one row of two
-  word sets; the broadcast is exactly one row whose size is that of the
-  lexicon, which does not grow with the reviews.  Past a checked size the
-  lexicon is joined by word instead.
+* Lexicon counts look each token up in two hash sets that every task builds
+  once; the cost of a review does not depend on the size of the lexicon.
 * The corpus vocabulary is one explode and one partially aggregated
   ``groupBy(term)``; every document contributes each occurrence and, once,
   its presence.  Explodes are outer explodes followed by a NULL filter: a
@@ -18,6 +16,7 @@ Plan notes:
 
 from __future__ import annotations
 
+import pandas as pd
 from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +28,6 @@ from revlens.sources.storage import new_run_dir, write_and_reload
 DEFAULT_VOCAB_SIZE = 10000
 # Largest vocabulary that per-document scoring ships to the tasks (MLlib's default vocabulary size).
 MAX_BROADCAST_VOCAB = 1 << 18
-# Lexicons up to this many entries are broadcast as one row; larger ones are joined.
-LEXICON_BROADCAST_LIMIT = 100_000
 DEFAULT_KEYWORDS = 5
 WHITESPACE_EDGES = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
 
@@ -68,59 +65,33 @@ def normalized_lexicon(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def lexicon_sets(lexicon: DataFrame) -> DataFrame:
-    """The lexicon as exactly one row: arrays ``_pos_words`` and ``_neg_words``."""
-    entries = normalized_lexicon(lexicon)
-    return entries.agg(
-        F.coalesce(
-            F.collect_set(F.when(F.col("polarity") == "positive", F.col("word"))),
-            F.array().cast("array<string>"),
-        ).alias("_pos_words"),
-        F.coalesce(
-            F.collect_set(F.when(F.col("polarity") == "negative", F.col("word"))),
-            F.array().cast("array<string>"),
-        ).alias("_neg_words"),
-    )
-
-
 def with_lexicon_counts(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
-                        broadcast_limit: int = LEXICON_BROADCAST_LIMIT,
                         tokens_col: str | None = None) -> DataFrame:
     """Add ``pos_count`` and ``neg_count``: distinct words of the text in each polarity.
 
-    A lexicon of at most ``broadcast_limit`` entries travels to every task as
-    one row of two word sets.  A larger one is joined instead: each row's
-    distinct words are exploded and joined with the lexicon by word (a
-    shuffle join that adaptive execution may split for very common words),
-    then counted per row and joined back by a frozen row id.  ``tokens_col``
-    names a column that already holds the text's tokens, to avoid tokenizing
-    twice.
+    The lexicon, a word list that does not grow with the reviews, is turned
+    into two hash sets once per task, so the work per review depends on its
+    text alone.  ``tokens_col`` names a column that already holds the text's
+    tokens, to avoid tokenizing twice.
     """
-    entries = normalized_lexicon(lexicon)
-    token_expr = F.col(tokens_col) if tokens_col else tx.tokens(F.col(text_col))
-    if entries.count() <= broadcast_limit:
-        words = token_expr
-        joined = df.crossJoin(F.broadcast(lexicon_sets(lexicon)))
-        return joined.withColumn("_words", words).select(
-            *[F.col(c) for c in df.columns],
-            F.size(F.array_intersect("_words", "_pos_words")).alias("pos_count"),
-            F.size(F.array_intersect("_words", "_neg_words")).alias("neg_count"),
+    words = {"positive": set(), "negative": set()}
+    for entry in normalized_lexicon(lexicon).collect():
+        words[entry["polarity"]].add(entry["word"])
+    positive, negative = words["positive"], words["negative"]
+
+    @F.pandas_udf("pos_count int, neg_count int")
+    def hits(tokens: pd.Series) -> pd.DataFrame:
+        found = [set() if t is None else set(t) for t in tokens]
+        return pd.DataFrame(
+            {
+                "pos_count": [len(positive & f) for f in found],
+                "neg_count": [len(negative & f) for f in found],
+            }
         )
-    keyed = write_and_reload(
-        df.withColumn("_row", F.monotonically_increasing_id()), new_run_dir(df.sparkSession, "lexicon_rows")
-    )
-    words = keyed.select(
-        "_row", F.explode_outer(F.array_distinct(token_expr)).alias("word")
-    ).where(F.col("word").isNotNull())
-    hits = words.join(entries, "word").groupBy("_row").agg(
-        F.count_if(F.col("polarity") == "positive").cast("int").alias("pos_count"),
-        F.count_if(F.col("polarity") == "negative").cast("int").alias("neg_count"),
-    )
-    counted = keyed.join(hits, "_row", "left")
-    return counted.select(
-        *[F.col(c) for c in df.columns],
-        F.coalesce("pos_count", F.lit(0)).alias("pos_count"),
-        F.coalesce("neg_count", F.lit(0)).alias("neg_count"),
+
+    token_expr = F.col(tokens_col) if tokens_col else tx.tokens(F.col(text_col))
+    return df.select("*", hits(token_expr).alias("_hits")).select(
+        *df.columns, "_hits.pos_count", "_hits.neg_count"
     )
 
 
@@ -137,10 +108,9 @@ def sentiment_category(score) -> Column:
 
 
 def with_lexicon_sentiment(df: DataFrame, lexicon: DataFrame, text_col: str = "reviewText",
-                           broadcast_limit: int = LEXICON_BROADCAST_LIMIT,
                            tokens_col: str | None = None) -> DataFrame:
     """Add counts, ``lexicon_sentiment`` and ``sentiment_category``."""
-    counted = with_lexicon_counts(df, lexicon, text_col, broadcast_limit, tokens_col)
+    counted = with_lexicon_counts(df, lexicon, text_col, tokens_col)
     scored = counted.withColumn("lexicon_sentiment", lexicon_score())
     return scored.withColumn("sentiment_category", sentiment_category("lexicon_sentiment"))
 
@@ -245,10 +215,17 @@ def keywords_by_count(stats_col: str = "_term_stats", n: int = DEFAULT_KEYWORDS)
 
 
 def keywords_by_tfidf(stats_col: str = "_term_stats", n: int = DEFAULT_KEYWORDS) -> Column:
-    """Top ``n`` terms by TF-IDF descending, then vocabulary index ascending."""
+    """Top ``n`` terms by TF-IDF descending, then vocabulary index ascending.
+
+    Weights that differ by less than about 1e-9 of their size are ties: they
+    are compared by their rounded logarithm, and a zero weight comes last.
+    """
+    def rank(weight: Column) -> Column:
+        return -F.coalesce(F.round(F.ln(weight), 9), F.lit(-1e300))
+
     keyed = F.transform(
         F.col(stats_col),
-        lambda x: F.struct((-x["tfidf"]).alias("k1"), x["term_index"].alias("k2"), x["term"].alias("t")),
+        lambda x: F.struct(rank(x["tfidf"]).alias("k1"), x["term_index"].alias("k2"), x["term"].alias("t")),
     )
     return F.transform(F.slice(F.array_sort(keyed), 1, n), lambda x: x["t"])
 

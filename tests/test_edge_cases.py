@@ -3,11 +3,13 @@
 import math
 
 import pytest
+from pyspark.ml.clustering import KMeansModel
 from pyspark.sql import functions as F
 
 from revlens.functions import text as tx
 from revlens.operators import cleaning, features, metrics, segments
 from revlens.operators import text as ops
+from revlens.plans.segment import store_segments
 
 RAW = ("reviewerID string, asin string, overall double, reviewText string, summary string, "
        "unixReviewTime bigint, verified boolean")
@@ -136,7 +138,7 @@ def test_split_survives_repartitioning(spark, clean):
     assert a == b
 
 
-def test_large_lexicon_path_matches_broadcast_path(spark):
+def test_lexicon_counts_of_made_up_reviews(spark):
     # Made-up reviews and lexicon entries for the test.
     docs = spark.createDataFrame(
         [("Good, GOOD and bad soap",), ("nothing here",), (None,), ("awful-bad well-made good",), ("Good",)],
@@ -148,13 +150,34 @@ def test_large_lexicon_path_matches_broadcast_path(spark):
         "word string, polarity string",
     )
     small = ops.with_lexicon_counts(docs, lexicon).collect()
-    large = ops.with_lexicon_counts(docs, lexicon, broadcast_limit=0).collect()
     key = lambda r: (r["reviewText"] or "", r["pos_count"], r["neg_count"])
-    assert sorted(map(key, small)) == sorted(map(key, large))
     assert sorted(map(key, small)) == [("", 0, 0), ("Good", 1, 0), ("Good, GOOD and bad soap", 1, 1),
                                        ("awful-bad well-made good", 1, 2), ("nothing here", 0, 0)]
 
 
+def test_equal_tfidf_weights_rank_by_vocabulary_index(spark):
+    # The second weight differs from the first only in the last bit.
+    weight = 3 * math.log(5)
+    rows = [([("common", 0, 3, weight), ("rare", 1, 1, math.nextafter(weight, 9)), ("none", 2, 1, 0.0)],)]
+    df = spark.createDataFrame(rows, "_term_stats " + ops.TERM_STATS_TYPE)
+    assert df.select(ops.keywords_by_tfidf().alias("k")).first()["k"] == ["common", "rare", "none"]
+
+
+def test_coverage_without_test_rows_is_zero(spark):
+    empty = spark.createDataFrame([], "label double, prediction double")
+    assert metrics.rating_metrics(empty).first()["coverage"] == 0.0
+
+
+def test_segments_keep_their_centers_and_model(spark, tmp_path):
+    rows = [(i, i % 5 / 4, i % 3 / 2, i % 2 / 1, i / 40) for i in range(40)]
+    scaled = spark.createDataFrame(rows, ["user_id", *segments.SCALED_FEATURES])
+    assigned = store_segments(scaled, str(tmp_path / "kept"))
+    assert spark.read.parquet(str(tmp_path / "kept/centers")).count() == 5
+    model = KMeansModel.load(str(tmp_path / "kept/model"))
+    again = {r.user_id: r.cluster for r in segments.assign_segments(model, scaled).collect()}
+    assert again == {r.user_id: r.cluster for r in assigned.collect()}
+
+
 def test_absurd_epoch_gives_null_date(spark):
     # Made-up rows with out-of-range review times.
     rows = [("U1", "P1", 4.0, "long enough text", "s", 10 ** 15, True),
