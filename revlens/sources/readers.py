@@ -10,6 +10,8 @@ from revlens.sources.schemas import (
     REVIEW_FIELDS_SCHEMA,
 )
 
+SCAN_PARTITIONS = "spark.revlens.scan.partitions"
+
 
 def table_path(data_dir: str, name: str) -> str:
     """Path of table ``name`` stored as ``<data_dir>/<name>.parquet``."""
@@ -28,19 +30,15 @@ def read_reviews(
     return spark.read.schema(schema).format(fmt).load(path)
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Spread a scan over at least ``min_partitions`` tasks (default: the cluster's parallelism).
+def spread(df: DataFrame) -> DataFrame:
+    """Deal a scan over the number of tasks named by ``spark.revlens.scan.partitions``.
 
-    A Parquet file with one large row group is read by a single task, which
-    would then do all per-row work alone.  When a scan yields fewer
-    partitions than the cluster can run at once, the rows are redistributed
-    round-robin; a scan of many files already has enough partitions and is
-    left as it is, so large inputs pay no extra shuffle.
+    Unset, as it should be for inputs of many files or row groups, the scan
+    stays as it is and adds no shuffle.  Set it for a file with one large row
+    group, which a single task would otherwise read and process alone.
     """
-    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    partitions = df.sparkSession.conf.get(SCAN_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df
 
 
 def read_requests(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:

@@ -39,6 +39,7 @@ def spark():
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.revlens.scan.partitions", "8")
         .config("spark.checkpoint.dir", checkpoints)
         .getOrCreate()
     )

@@ -5,7 +5,7 @@ import os
 import tempfile
 
 from revlens.operators import cleaning
-from revlens.sources.readers import read_reviews, spread
+from revlens.sources.readers import SCAN_PARTITIONS, read_reviews, spread
 
 
 def test_json_lines_with_missing_and_extra_fields(spark):
@@ -29,11 +29,16 @@ def test_json_lines_with_missing_and_extra_fields(spark):
     assert sorted(r["reviewerID"] for r in clean) == ["A1", "A2"]
 
 
-def test_spread_only_splits_narrow_scans(spark, sf0001):
-    narrow = read_reviews(spark, os.path.join(sf0001, "reviews.parquet"))
-    assert narrow.rdd.getNumPartitions() == 1
-    spread_out = spread(narrow, 4)
-    assert spread_out.rdd.getNumPartitions() == 4
-    assert spread_out.count() == narrow.count()
-    wide = narrow.repartition(6)
-    assert spread(wide, 4) is wide
+def test_reading_adds_no_shuffle_unless_asked(spark, sf0001):
+    rows = read_reviews(spark, os.path.join(sf0001, "reviews.parquet"))
+    before = spark.conf.get(SCAN_PARTITIONS, None)
+    try:
+        spark.conf.unset(SCAN_PARTITIONS)
+        assert spread(rows) is rows
+        spark.conf.set(SCAN_PARTITIONS, "4")
+        assert spread(rows).rdd.getNumPartitions() == 4
+    finally:
+        if before is None:
+            spark.conf.unset(SCAN_PARTITIONS)
+        else:
+            spark.conf.set(SCAN_PARTITIONS, before)
