@@ -4,7 +4,9 @@ A document's set holds its distinct word shingles.  One fixed permutation
 scatters the shingles, a second one, shifted by one place per coordinate,
 gives all signature coordinates.  Documents with the same set form one class;
 classes that share a band of their signatures are compared on their full sets,
-and linked classes are joined into components.
+and linked classes are joined into components.  In large buckets a few centers
+meet all members first; members that are then still in different components
+are compared with each other, so no bucket is cut short.
 
 Documents without words have an empty set and link with nothing.  Null ids are
 kept and never name a component that has another id.  An empty table gives an
@@ -20,7 +22,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType, DoubleType, LongType
+from pyspark.sql.types import DoubleType, LongType
 
 from revlens.sources.storage import new_run_dir, write_and_reload
 
@@ -30,8 +32,12 @@ BANDS = 25
 ROWS = 5
 SMALL_BUCKET = 24
 CENTERS = 4
+BLOCK_MEMBERS = 2048
 # A pair at the threshold falls this far below it in the signature estimate with odds under 1e-6.
 ESTIMATE_SLACK = 0.2
+# A longer signature estimates closely enough for a smaller allowance at the same odds.
+LONG_SIGNATURE = 640
+LONG_SLACK = 0.08
 
 _UNIVERSE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15 | 1
@@ -45,12 +51,12 @@ def _powers(base: int, size: int) -> np.ndarray:
     return np.multiply.accumulate(steps)
 
 
-@functools.lru_cache(maxsize=1)
-def _shifted_permutations() -> np.ndarray:
+@functools.lru_cache(maxsize=2)
+def _shifted_permutations(size: int) -> np.ndarray:
     """Row s holds the second permutation's values at s, s+1, ... for every coordinate."""
     values = np.random.default_rng(7).permutation(_UNIVERSE).astype(np.int32)
-    wrapped = np.concatenate([values, values[: BANDS * ROWS - 1]])
-    return np.lib.stride_tricks.sliding_window_view(wrapped, BANDS * ROWS)
+    wrapped = np.concatenate([values, values[: size - 1]])
+    return np.lib.stride_tricks.sliding_window_view(wrapped, size)
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -81,11 +87,11 @@ def shingle_set(text: str | None, width: int) -> np.ndarray:
     return np.unique(_mix(hashes + (ends - starts).astype(np.uint64)))
 
 
-def signature(shingles: np.ndarray) -> np.ndarray:
+def signature(shingles: np.ndarray, size: int = BANDS * ROWS) -> np.ndarray:
     """Minimum of every shifted permutation over a non-empty set."""
     places = (shingles & np.uint64(_UNIVERSE - 1)).astype(np.int64)
-    table = _shifted_permutations()
-    parts = [table[places[i : i + 8192]].min(axis=0) for i in range(0, len(places), 8192)]
+    table = _shifted_permutations(size)
+    parts = [table[places[i : i + 4096]].min(axis=0) for i in range(0, len(places), 4096)]
     return np.minimum.reduce(parts)
 
 
@@ -96,6 +102,11 @@ def _band_keys(sig: np.ndarray) -> np.ndarray:
     return key.view(np.int64)
 
 
+def set_hash(shingles: np.ndarray) -> int:
+    """One 64-bit value that stands for a whole set."""
+    return int(_mix(shingles * np.uint64(_BASE)).sum(dtype=np.uint64).view(np.int64))
+
+
 def _sign(width: int):
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -104,8 +115,9 @@ def _sign(width: int):
                 found = shingle_set(text, width)
                 if len(found):
                     sig = signature(found)
-                    node = int(_mix(found * np.uint64(_BASE)).sum(dtype=np.uint64).view(np.int64))
-                    rows.append((doc_id, len(found), node, _band_keys(sig), sig.tobytes()))
+                    # The low bytes tell coordinates apart well enough to estimate a similarity.
+                    low = sig.astype(np.uint8).tobytes()
+                    rows.append((doc_id, len(found), set_hash(found), _band_keys(sig), low))
                 else:
                     rows.append((doc_id, 0, None, None, None))
             out = pd.DataFrame(rows, columns=["doc_id", "n_shingles", "node", "bands", "sig"])
@@ -118,7 +130,8 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
     """Distinct pairs of classes that share a band.
 
     Small buckets give all their pairs.  In larger ones every member meets
-    several centers, drawn by different hashes, so pairs grow with the rows.
+    several centers, drawn by different hashes, so pairs grow with the rows;
+    :func:`_open_pairs` finds what these leave open.
     """
     entries = classes.select("node", F.explode("bands").alias("band"))
     draws = [
@@ -145,11 +158,63 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
     )
 
 
+def _compare_blocks(least: float):
+    def compare(group: pd.DataFrame) -> pd.DataFrame:
+        """Pairs of different components whose signatures agree in a share of at least ``least``."""
+        nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
+        sigs = np.frombuffer(b"".join(group["sig"]), np.uint8).reshape(len(group), -1)
+        within = group["i"].iat[0] == group["j"].iat[0]
+        names, counts = np.unique(roots, return_counts=True)
+        largest = roots == names[counts.argmax()]
+        found = []
+        for k in np.flatnonzero(~largest):
+            others = (roots != roots[k]) & (largest | (np.arange(len(group)) > k))
+            if not within:
+                others &= blocks != blocks[k]
+            others = np.flatnonzero(others)
+            near = others[(sigs[others] == sigs[k]).mean(axis=1) >= least]
+            found += [(min(nodes[k], n), max(nodes[k], n)) for n in nodes[near]]
+        return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
+
+    return compare
+
+
+def _open_members(classes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Members (node, root, band, parts) of large buckets that hold several components."""
+    entries = classes.join(roots, "node", "left").select(
+        "node", F.coalesce("root", "node").alias("root"), F.explode("bands").alias("band")
+    )
+    buckets = entries.groupBy("band").agg(
+        F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")
+    )
+    unsettled = buckets.where((F.col("n") > SMALL_BUCKET) & (F.col("low") < F.col("high")))
+    parts = F.ceil(F.col("n") / BLOCK_MEMBERS).alias("parts")
+    return entries.join(unsettled.select("band", parts), "band")
+
+
+def _open_pairs(members: DataFrame, sigs: DataFrame, least: float) -> DataFrame:
+    """Similar pairs of different components within the buckets of ``members``.
+
+    Buckets are cut into blocks of bounded size, and every two blocks of a
+    bucket meet in a group of their own.
+    """
+    return (
+        members.join(sigs, "node")
+        .withColumn("block", F.pmod(F.xxhash64("node"), "parts"))
+        .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
+        .withColumn("i", F.least("block", "other"))
+        .withColumn("j", F.greatest("block", "other"))
+        .groupBy("band", "i", "j")
+        .applyInPandas(_compare_blocks(least), "a long, b long")
+        .distinct()
+    )
+
+
 @F.pandas_udf(DoubleType())
 def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
     pairs = zip(left, right)
     return pd.Series(
-        [np.mean(np.frombuffer(a, np.int32) == np.frombuffer(b, np.int32)) for a, b in pairs],
+        [np.mean(np.frombuffer(a, np.uint8) == np.frombuffer(b, np.uint8)) for a, b in pairs],
         dtype=float,
     )
 
@@ -227,34 +292,58 @@ def near_duplicates(
     classes = write_and_reload(
         chosen.select("node", "doc_id", "n_shingles", "bands", "sig"), f"{run_dir}/representatives"
     )
+    percent = round(100 * similarity)
+
+    @F.pandas_udf("shingles binary, sig binary")
+    def full_set(nodes: pd.Series, column: pd.Series, size: pd.Series) -> pd.DataFrame:
+        rows = []
+        for node, text, length in zip(nodes, column, size):
+            found = shingle_set(text, shingle_words)
+            # A repeated id may bear another text too, whose set is not the one asked for.
+            if set_hash(found) != node:
+                rows.append((None, None))
+            else:
+                sig = signature(found, length).astype(np.uint8).tobytes() if length else None
+                rows.append((found.tobytes(), sig))
+        return pd.DataFrame(rows, columns=["shingles", "sig"], dtype=object)
+
+    def full_sets(nodes: DataFrame, signature_size: int, name: str) -> DataFrame:
+        """The whole set of every class in ``nodes``, and a signature unless its size is 0."""
+        wanted = classes.join(nodes.distinct(), "node").select("node", "doc_id")
+        found = full_set("node", "text", F.lit(signature_size)).alias("found")
+        sets = texts.join(wanted, "doc_id").select("node", found).select("node", "found.*")
+        return write_and_reload(
+            sets.where("shingles IS NOT NULL").dropDuplicates(["node"]), f"{run_dir}/{name}-sets"
+        )
+
+    def confirmed(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
+        """The pairs (a, b) whose full sets are similar enough."""
+        compared = _both_sides(pairs, sets, "shingles").select(
+            "a",
+            "b",
+            _shared("left", "right").alias("shared"),
+            ((F.length("left") + F.length("right")) / 8).alias("total"),
+        )
+        similar = 100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
+        return write_and_reload(compared.where(similar).select("a", "b"), f"{run_dir}/{name}-links")
+
     near = _both_sides(_candidate_pairs(classes.select("node", "bands")), classes, "sig").where(
         _agreement("left", "right") >= similarity - ESTIMATE_SLACK
     )
-    pairs = write_and_reload(near.select("a", "b"), f"{run_dir}/pairs")
-    needed = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
-    wanted = classes.join(needed, "node").select("node", "doc_id")
-
-    @F.pandas_udf(BinaryType())
-    def packed_set(column: pd.Series) -> pd.Series:
-        return column.map(lambda t: shingle_set(t, shingle_words).tobytes())
-
-    sets = write_and_reload(
-        texts.join(wanted, "doc_id")
-        .select("node", packed_set("text").alias("shingles"))
-        .dropDuplicates(["node"]),
-        f"{run_dir}/sets",
-    )
-    compared = _both_sides(pairs, sets, "shingles").select(
-        "a",
-        "b",
-        _shared("left", "right").alias("shared"),
-        ((F.length("left") + F.length("right")) / 8).alias("total"),
-    )
-    percent = round(100 * similarity)
-    links = compared.where(100 * F.col("shared") >= percent * (F.col("total") - F.col("shared")))
-    roots = connected_components(
-        write_and_reload(links.select("a", "b"), f"{run_dir}/links"), run_dir
-    )
+    pairs = write_and_reload(near.select("a", "b"), f"{run_dir}/first-pairs")
+    sides = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
+    links = confirmed(pairs, full_sets(sides, 0, "first"), "first")
+    roots = connected_components(links, f"{run_dir}/first")
+
+    members = write_and_reload(_open_members(classes, roots), f"{run_dir}/open-members")
+    if not members.isEmpty():
+        sets = full_sets(members.select("node"), LONG_SIGNATURE, "open")
+        least = similarity - LONG_SLACK
+        pairs = write_and_reload(
+            _open_pairs(members, sets.select("node", "sig"), least), f"{run_dir}/open-pairs"
+        )
+        links = links.union(confirmed(pairs, sets, "open"))
+        roots = connected_components(links, f"{run_dir}/all")
     rooted = ids.join(roots, "node", "left").select(
         "node", "first_id", F.coalesce("root", "node").alias("root")
     )

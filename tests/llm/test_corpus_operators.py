@@ -209,3 +209,27 @@ def test_languages_fuse_text_and_declaration(spark):
     by_id = {r.row.doc_id: r.language for r in found.collect()}
     assert all(by_id[i] == ("en", "de")[i % 2] for i in range(60))
     assert by_id[60] == by_id[61] == language.UNKNOWN
+
+
+def test_large_buckets_lose_no_link(spark):
+    words = prose(8, 1500).split()
+    texts = [" ".join(words[30 * i : 30 * i + 400]) for i in range(36)]
+    texts += [" ".join(words[:300] + prose(i, 40).split()) for i in range(100, 136)]
+    sets = [set(neardup.shingle_set(t, 5).tolist()) for t in texts]
+    group = list(range(len(texts)))
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            if 100 * len(a & b) >= 80 * len(a | b):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame([(i, t, None, None, None) for i, t in enumerate(texts)], DOCS)
+    found = {r.doc_id: r.component_id for r in neardup.near_duplicates(docs).collect()}
+    assert [found[i] for i in range(len(texts))] == group
+
+
+def test_blocks_of_a_bucket_meet_in_pairs(spark):
+    sigs = [bytes([i // 2] * 20) for i in range(30)]
+    members = spark.createDataFrame([(i, i, 1, 8) for i in range(30)], "node long, root long, band long, parts long")
+    table = spark.createDataFrame(list(enumerate(sigs)), "node long, sig binary")
+    pairs = {tuple(r) for r in neardup._open_pairs(members, table, 0.9).collect()}
+    assert pairs == {(i, i + 1) for i in range(0, 30, 2)}
