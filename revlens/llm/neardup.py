@@ -32,7 +32,7 @@ BANDS = 25
 ROWS = 5
 SMALL_BUCKET = 24
 CENTERS = 4
-BLOCK_MEMBERS = 2048
+BLOCK_MEMBERS = 1024
 # A pair at the threshold falls this far below it in the signature estimate with odds under 1e-6.
 ESTIMATE_SLACK = 0.2
 # A longer signature estimates closely enough for a smaller allowance at the same odds.
@@ -131,7 +131,7 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
 
     Small buckets give all their pairs.  In larger ones every member meets
     several centers, drawn by different hashes, so pairs grow with the rows;
-    :func:`_open_pairs` finds what these leave open.
+    :func:`_open_links` finds what these leave open.
     """
     entries = classes.select("node", F.explode("bands").alias("band"))
     draws = [
@@ -158,9 +158,18 @@ def _candidate_pairs(classes: DataFrame) -> DataFrame:
     )
 
 
-def _compare_blocks(least: float):
+def shared_hashes(a: np.ndarray, b: np.ndarray) -> int:
+    """Number of hashes that two sorted sets share."""
+    at = np.minimum(np.searchsorted(a, b), len(a) - 1)
+    return int((a[at] == b).sum())
+
+
+def _compare_blocks(similarity: float):
+    percent = round(100 * similarity)
+
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        """Pairs of different components whose signatures agree in a share of at least ``least``."""
+        """Pairs of different components that are similar: first by signature, then by full set."""
+        sets = [np.frombuffer(s, np.uint64) for s in group["shingles"]]
         nodes, roots, blocks = (group[c].to_numpy() for c in ("node", "root", "block"))
         sigs = np.frombuffer(b"".join(group["sig"]), np.uint8).reshape(len(group), -1)
         within = group["i"].iat[0] == group["j"].iat[0]
@@ -172,8 +181,11 @@ def _compare_blocks(least: float):
             if not within:
                 others &= blocks != blocks[k]
             others = np.flatnonzero(others)
-            near = others[(sigs[others] == sigs[k]).mean(axis=1) >= least]
-            found += [(min(nodes[k], n), max(nodes[k], n)) for n in nodes[near]]
+            agreement = (sigs[others] == sigs[k]).mean(axis=1)
+            for n in others[agreement >= similarity - LONG_SLACK]:
+                shared = shared_hashes(sets[k], sets[n])
+                if 100 * shared >= percent * (len(sets[k]) + len(sets[n]) - shared):
+                    found.append((min(nodes[k], nodes[n]), max(nodes[k], nodes[n])))
         return pd.DataFrame(found, columns=["a", "b"], dtype="int64")
 
     return compare
@@ -192,20 +204,20 @@ def _open_members(classes: DataFrame, roots: DataFrame) -> DataFrame:
     return entries.join(unsettled.select("band", parts), "band")
 
 
-def _open_pairs(members: DataFrame, sigs: DataFrame, least: float) -> DataFrame:
-    """Similar pairs of different components within the buckets of ``members``.
+def _open_links(members: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """Links (a, b) between different components within the buckets of ``members``.
 
     Buckets are cut into blocks of bounded size, and every two blocks of a
-    bucket meet in a group of their own.
+    bucket meet in a group of their own, which gives only confirmed links.
     """
     return (
-        members.join(sigs, "node")
+        members.join(sets, "node")
         .withColumn("block", F.pmod(F.xxhash64("node"), "parts"))
         .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
         .withColumn("i", F.least("block", "other"))
         .withColumn("j", F.greatest("block", "other"))
         .groupBy("band", "i", "j")
-        .applyInPandas(_compare_blocks(least), "a long, b long")
+        .applyInPandas(_compare_blocks(similarity), "a long, b long")
         .distinct()
     )
 
@@ -221,13 +233,11 @@ def _agreement(left: pd.Series, right: pd.Series) -> pd.Series:
 
 @F.pandas_udf(LongType())
 def _shared(left: pd.Series, right: pd.Series) -> pd.Series:
-    """Number of hashes that two sorted sets share."""
-    counts = []
-    for a, b in zip(left, right):
-        a, b = np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)
-        at = np.minimum(np.searchsorted(a, b), len(a) - 1)
-        counts.append(int((a[at] == b).sum()))
-    return pd.Series(counts, dtype="int64")
+    pairs = zip(left, right)
+    return pd.Series(
+        [shared_hashes(np.frombuffer(a, np.uint64), np.frombuffer(b, np.uint64)) for a, b in pairs],
+        dtype="int64",
+    )
 
 
 def _both_sides(pairs: DataFrame, table: DataFrame, column: str) -> DataFrame:
@@ -316,34 +326,26 @@ def near_duplicates(
             sets.where("shingles IS NOT NULL").dropDuplicates(["node"]), f"{run_dir}/{name}-sets"
         )
 
-    def confirmed(pairs: DataFrame, sets: DataFrame, name: str) -> DataFrame:
-        """The pairs (a, b) whose full sets are similar enough."""
-        compared = _both_sides(pairs, sets, "shingles").select(
-            "a",
-            "b",
-            _shared("left", "right").alias("shared"),
-            ((F.length("left") + F.length("right")) / 8).alias("total"),
-        )
-        similar = 100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
-        return write_and_reload(compared.where(similar).select("a", "b"), f"{run_dir}/{name}-links")
-
     near = _both_sides(_candidate_pairs(classes.select("node", "bands")), classes, "sig").where(
         _agreement("left", "right") >= similarity - ESTIMATE_SLACK
     )
     pairs = write_and_reload(near.select("a", "b"), f"{run_dir}/first-pairs")
     sides = pairs.select(F.col("a").alias("node")).union(pairs.select("b"))
-    links = confirmed(pairs, full_sets(sides, 0, "first"), "first")
+    compared = _both_sides(pairs, full_sets(sides, 0, "first"), "shingles").select(
+        "a",
+        "b",
+        _shared("left", "right").alias("shared"),
+        ((F.length("left") + F.length("right")) / 8).alias("total"),
+    )
+    similar = 100 * F.col("shared") >= percent * (F.col("total") - F.col("shared"))
+    links = write_and_reload(compared.where(similar).select("a", "b"), f"{run_dir}/first-links")
     roots = connected_components(links, f"{run_dir}/first")
 
     members = write_and_reload(_open_members(classes, roots), f"{run_dir}/open-members")
     if not members.isEmpty():
         sets = full_sets(members.select("node"), LONG_SIGNATURE, "open")
-        least = similarity - LONG_SLACK
-        pairs = write_and_reload(
-            _open_pairs(members, sets.select("node", "sig"), least), f"{run_dir}/open-pairs"
-        )
-        links = links.union(confirmed(pairs, sets, "open"))
-        roots = connected_components(links, f"{run_dir}/all")
+        more = write_and_reload(_open_links(members, sets, similarity), f"{run_dir}/open-links")
+        roots = connected_components(links.union(more), f"{run_dir}/all")
     rooted = ids.join(roots, "node", "left").select(
         "node", "first_id", F.coalesce("root", "node").alias("root")
     )

@@ -228,8 +228,8 @@ def test_large_buckets_lose_no_link(spark):
 
 
 def test_blocks_of_a_bucket_meet_in_pairs(spark):
-    sigs = [bytes([i // 2] * 20) for i in range(30)]
     members = spark.createDataFrame([(i, i, 1, 8) for i in range(30)], "node long, root long, band long, parts long")
-    table = spark.createDataFrame(list(enumerate(sigs)), "node long, sig binary")
-    pairs = {tuple(r) for r in neardup._open_pairs(members, table, 0.9).collect()}
+    rows = [(i, np.array([i // 2 + 1], np.uint64).tobytes(), bytes([i // 2] * 20)) for i in range(30)]
+    table = spark.createDataFrame(rows, "node long, shingles binary, sig binary")
+    pairs = {tuple(r) for r in neardup._open_links(members, table, 0.8).collect()}
     assert pairs == {(i, i + 1) for i in range(0, 30, 2)}
