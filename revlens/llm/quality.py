@@ -7,9 +7,13 @@ current centre, and re-estimate centre and covariance from it.  Documents far
 from the centre by Mahalanobis distance are rejected.  Everything is built from
 column expressions.
 
+A group of fewer than :data:`MIN_GROUP` documents is too small for an estimate
+of its own, so its documents are judged by that of their language, or of the
+whole table where the language is small too.  Only a table that is itself that
+small rejects by the base limits alone.
+
 A null text has no words and fails the base limits.  Null languages and sources
-form groups of their own.  Groups of fewer than :data:`MIN_GROUP` documents
-reject only by the base limits.
+form groups of their own.
 """
 
 from __future__ import annotations
@@ -34,6 +38,9 @@ SPACE = r"[\x20\x09-\x0D]+"
 SYMBOLS = r"[#*$%&|<>]"
 STATS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 _DIMS = range(4)
+# Groups by width: language and source (0), language (1), whole table (2).
+WHOLE_TABLE = 2
+GROUP = ("level", "lang_key", "source_key")
 
 
 def _words(text: Column) -> Column:
@@ -120,17 +127,34 @@ def _whitened(root: list[list[Column]]) -> list[tuple[str, Column]]:
     return solved
 
 
+def _in_groups(rows: DataFrame) -> DataFrame:
+    """Every row three times: in its own group, its language and the whole table."""
+    every = F.lit(None).cast("string")
+    keys = [(F.col("lang"), F.col("source")), (F.col("lang"), every), (every, every)]
+    groups = F.array(
+        *(
+            F.struct(F.lit(level).alias("level"), lang.alias("lang_key"), source.alias("source_key"))
+            for level, (lang, source) in enumerate(keys)
+        )
+    )
+    return rows.select("*", F.explode(groups).alias("group")).select(*rows.columns, "group.*")
+
+
+def _join_groups(rows: DataFrame, groups: DataFrame) -> DataFrame:
+    """``rows`` with the columns of their group; null keys match."""
+    theirs = {key: f"{key}_of_group" for key in GROUP}
+    on = [F.col(key).eqNullSafe(F.col(other)) for key, other in theirs.items()]
+    return rows.join(groups.withColumnsRenamed(theirs), on).drop(*theirs.values())
+
+
 def _with_distance(rows: DataFrame, shape: DataFrame) -> DataFrame:
     """``rows`` with the squared distance ``d2`` from their group's centre."""
-    on = rows["lang_key"].eqNullSafe(shape["lang_key"]) & rows["source_key"].eqNullSafe(
-        shape["source_key"]
-    )
-    joined = rows.join(shape, on).drop(shape["lang_key"]).drop(shape["source_key"])
+    joined = _join_groups(rows, shape)
     root = [[F.col(f"l{i}{j}") for j in range(i + 1)] for i in _DIMS]
     for name, value in _whitened(root):
         joined = joined.withColumn(name, value)
     squares = sum((F.col(f"s{i}") * F.col(f"s{i}") for i in _DIMS), F.lit(0.0))
-    spare = [c for c in shape.columns if c not in ("lang_key", "source_key", "n")]
+    spare = [c for c in shape.columns if c not in (*GROUP, "n")]
     return joined.withColumn("d2", squares).drop(*spare, *(f"s{i}" for i in _DIMS))
 
 
@@ -151,35 +175,44 @@ def _start(rows: DataFrame) -> DataFrame:
     quartiles = [
         F.percentile_approx(f"x{i}", [0.25, 0.5, 0.75], 1000).alias(f"q{i}") for i in _DIMS
     ]
-    stats = rows.groupBy("lang_key", "source_key").agg(F.count("*").alias("n"), *quartiles)
+    stats = rows.groupBy(*GROUP).agg(F.count("*").alias("n"), *quartiles)
     values = [F.col(f"q{i}")[1].alias(f"m{i}") for i in _DIMS]
     for i in _DIMS:
         spread = (F.col(f"q{i}")[2] - F.col(f"q{i}")[0]) / 1.349
         values += [F.lit(0.0).alias(f"v{i}{j}") for j in range(i)]
         values.append((spread * spread + RIDGE[i]).alias(f"v{i}{i}"))
-    return _cholesky(stats.select("lang_key", "source_key", "n", *values))
+    return _cholesky(stats.select(*GROUP, "n", *values))
 
 
-def _concentrate(rows: DataFrame, shape: DataFrame) -> DataFrame:
+def _concentrate(rows: DataFrame, shape: DataFrame, halves_path: str) -> DataFrame:
     """Centre and covariance of the half of each group nearest to the current centre."""
     near = _with_distance(rows, shape).drop("n")
-    halves = near.groupBy("lang_key", "source_key").agg(
+    halves = near.groupBy(*GROUP).agg(
         F.count("*").alias("n"), F.percentile_approx("d2", 0.5, 1000).alias("middle")
     )
-    on = near["lang_key"].eqNullSafe(halves["lang_key"]) & near["source_key"].eqNullSafe(
-        halves["source_key"]
-    )
-    half = near.join(halves, on).drop(halves["lang_key"]).drop(halves["source_key"])
+    # Stored, so that its small size is known and the rows of a large group need not meet in one task.
+    half = _join_groups(near, write_and_reload(halves, halves_path))
     means = [F.avg(f"x{i}").alias(f"m{i}") for i in _DIMS]
     spreads = [
         (F.covar_pop(f"x{i}", f"x{j}") / HALF_SAMPLE_SHARE + (RIDGE[i] if i == j else 0.0)).alias(f"v{i}{j}")
         for i in _DIMS
         for j in range(i + 1)
     ]
-    stats = half.where("d2 <= middle").groupBy("lang_key", "source_key")
+    stats = half.where("d2 <= middle").groupBy(*GROUP)
     return _cholesky(stats.agg(F.first("n").alias("n"), *means, *spreads))
 
 
+def _narrowest(shape: DataFrame) -> DataFrame:
+    """For every language and source the narrowest shape that rests on enough documents."""
+    own = shape.where("level = 0").select(F.col("lang_key").alias("lang"), F.col("source_key").alias("source"))
+    usable = shape.where((F.col("n") >= MIN_GROUP) | (F.col("level") == WHOLE_TABLE))
+    values = F.struct(*(c for c in shape.columns if c not in GROUP))
+    found = _join_groups(_in_groups(own), usable).groupBy("lang", "source")
+    return found.agg(F.min_by(values, "level").alias("best")).select(
+        F.lit(0).alias("level"), F.col("lang").alias("lang_key"), F.col("source").alias("source_key"), "best.*"
+    )
+
+
 def quality_verdicts(docs: DataFrame) -> DataFrame:
     """Per document: ``doc_id``, :data:`STATS`, ``base_failed``, ``distance`` and ``kept``."""
     run_dir = new_run_dir(docs.sparkSession, "quality")
@@ -190,16 +223,23 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     rows = stored.select(
         "doc_id",
         *STATS,
+        F.lit(0).alias("level"),
         F.col("lang").alias("lang_key"),
         F.col("source").alias("source_key"),
         base_failed.alias("base_failed"),
         *(value.cast("double").alias(f"x{i}") for i, value in enumerate(_vector())),
     )
     sound = rows.where("NOT base_failed")
-    shape = write_and_reload(_start(sound), f"{run_dir}/shape-0")
+    vectors = sound.select(
+        F.col("lang_key").alias("lang"), F.col("source_key").alias("source"), *(f"x{i}" for i in _DIMS)
+    )
+    grouped = write_and_reload(_in_groups(vectors).drop("lang", "source"), f"{run_dir}/vectors")
+    shape = write_and_reload(_start(grouped), f"{run_dir}/shape-0")
     for step in range(1, CONCENTRATION_STEPS + 1):
-        shape = write_and_reload(_concentrate(sound, shape), f"{run_dir}/shape-{step}")
-    judged = _with_distance(sound, shape)
+        shape = write_and_reload(
+            _concentrate(grouped, shape, f"{run_dir}/halves-{step}"), f"{run_dir}/shape-{step}"
+        )
+    judged = _with_distance(sound, write_and_reload(_narrowest(shape), f"{run_dir}/narrowest"))
     inside = (F.col("n") < MIN_GROUP) | (F.col("d2") <= MAX_DISTANCE)
     columns = ["doc_id", *STATS, "base_failed"]
     return judged.select(*columns, F.col("d2").alias("distance"), inside.alias("kept")).union(

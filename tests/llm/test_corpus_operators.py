@@ -144,6 +144,15 @@ def test_quality_rejects_outliers(spark):
     assert [r.doc_id for r in verdicts if not r.kept] == [60]
 
 
+def test_quality_judges_small_groups_by_a_wider_one(spark):
+    rows = [(i, prose(i, 100 + i), ("en", "de")[i % 2], f"s{i % 20}", 1) for i in range(100)]
+    rows.append((100, prose(100, 120).replace(" ", "### "), "en", "s0", 1))
+    rows.append((101, prose(101, 120).replace(" ", "### "), "fr", None, 1))
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(verdicts) == 102
+    assert sorted(r.doc_id for r in verdicts if not r.kept) == [100, 101]
+
+
 def test_toxicity_learns_insults(spark):
     rows = [(i, prose(i, 40) + (" you blorf." if i % 4 == 0 else ""), None, None, None) for i in range(80)]
     rows.append((80, None, None, None, None))
