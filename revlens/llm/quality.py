@@ -4,10 +4,11 @@ Each document gets a vector of transformed text statistics.  For every
 (language, source) group a minimum-covariance-determinant estimate is reached
 by repeated concentration steps: take the half of the documents nearest to the
 current centre, and re-estimate centre and covariance from it.  Documents far
-from the centre by Mahalanobis distance are rejected.  Everything is built from
-column expressions.
+from the centre by Mahalanobis distance are rejected.  Equal vectors count once
+in the estimate, so that copies of one text cannot narrow it; every document is
+judged.  Everything is built from column expressions.
 
-A group of fewer than :data:`MIN_GROUP` documents is too small for an estimate
+A group of fewer than :data:`MIN_GROUP` distinct vectors is too small for an estimate
 of its own, so its documents are judged by that of their language, or of the
 whole table where the language is small too.  Only a table that is itself that
 small rejects by the base limits alone.
@@ -233,7 +234,9 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     vectors = sound.select(
         F.col("lang_key").alias("lang"), F.col("source_key").alias("source"), *(f"x{i}" for i in _DIMS)
     )
-    grouped = write_and_reload(_in_groups(vectors).drop("lang", "source"), f"{run_dir}/vectors")
+    # Copies go before the rows are tripled, and again where sources of a language share a vector.
+    distinct = _in_groups(vectors.distinct()).drop("lang", "source").distinct()
+    grouped = write_and_reload(distinct, f"{run_dir}/vectors")
     shape = write_and_reload(_start(grouped), f"{run_dir}/shape-0")
     for step in range(1, CONCENTRATION_STEPS + 1):
         shape = write_and_reload(

@@ -153,6 +153,13 @@ def test_quality_judges_small_groups_by_a_wider_one(spark):
     assert sorted(r.doc_id for r in verdicts if not r.kept) == [100, 101]
 
 
+def test_copies_do_not_make_other_documents_outliers(spark):
+    rows = [(i, prose(i, 60 + 25 * i), "en", "a", 1) for i in range(60)]
+    rows += [(i, rows[0][1], "en", "a", 1) for i in range(60, 180)]
+    verdicts = quality.quality_verdicts(spark.createDataFrame(rows, DOCS)).collect()
+    assert len(verdicts) == 180 and all(r.kept for r in verdicts)
+
+
 def test_toxicity_learns_insults(spark):
     rows = [(i, prose(i, 40) + (" you blorf." if i % 4 == 0 else ""), None, None, None) for i in range(80)]
     rows.append((80, None, None, None, None))
