@@ -18,15 +18,17 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DoubleType
 
 from revlens.sources.storage import new_run_dir, write_and_reload
 
 UNKNOWN = "und"
-# Bound on the labelled texts the trigram model is fitted on.
+# Bound on the different labelled texts of each language the trigram model is fitted on.
 MAX_TRAINING_TEXTS = 2000
+# The draw of a language is dealt over so many slices, each short enough for Spark to limit it before the shuffle.
+DRAW_SLICES = 4
 BUCKETS = 1 << 16
 # Neighbouring trigrams repeat each other's evidence, so a text counts as at most this many.
 MAX_EVIDENCE = 60
@@ -70,11 +72,25 @@ def _count_trigrams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield pd.DataFrame({"lang": lang, "bucket": seen, "n": counts[seen].astype(np.int64)})
 
 
+def training_texts(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> DataFrame:
+    """About ``max_texts`` different texts of every language at most, drawn by hash.
+
+    Every language has its own draw, and copies of a text count once, so neither
+    a large language nor an often repeated text takes the place of others.
+    """
+    rows = labelled.select("text", "lang", F.xxhash64("text").alias("draw")).where(
+        "text IS NOT NULL AND lang IS NOT NULL"
+    )
+    order = Window.partitionBy("lang", F.pmod("draw", F.lit(DRAW_SLICES))).orderBy("draw")
+    places = rows.select("lang", "draw").distinct().withColumn("place", F.row_number().over(order))
+    drawn = places.where(F.col("place") <= -(-max_texts // DRAW_SLICES)).select("lang", "draw")
+    # A bounded number of hashes per language: small enough for every executor.
+    return rows.join(F.broadcast(drawn), ["lang", "draw"]).dropDuplicates(["lang", "draw"]).select("text", "lang")
+
+
 def fit_languages(labelled: DataFrame, max_texts: int = MAX_TRAINING_TEXTS) -> LanguageModel:
-    """Fit on at most ``max_texts`` rows of ``text`` and ``lang``, drawn by hash."""
-    rows = labelled.select("text", "lang").where("text IS NOT NULL AND lang IS NOT NULL")
-    sample = rows.orderBy(F.xxhash64("text"), "lang").limit(max_texts)
-    counted = sample.mapInPandas(_count_trigrams, "lang string, bucket long, n long")
+    """Fit on the :func:`training_texts` of ``labelled``, which has ``text`` and ``lang``."""
+    counted = training_texts(labelled, max_texts).mapInPandas(_count_trigrams, "lang string, bucket long, n long")
     table = counted.groupBy("lang", "bucket").agg(F.sum("n").alias("n")).toPandas()
     languages = tuple(sorted(table["lang"].unique()))
     counts = np.full((len(languages), BUCKETS), 0.05)

@@ -227,6 +227,16 @@ def test_languages_fuse_text_and_declaration(spark):
     assert by_id[60] == by_id[61] == language.UNKNOWN
 
 
+def test_every_language_has_a_place_among_the_training_texts(spark):
+    rows = [(prose(i, 20), "en") for i in range(300)] + [(prose(1, 20), "en")] * 300
+    rows += [(prose(i, 20), "es") for i in range(400, 405)]
+    table = spark.createDataFrame(rows, "text string, lang string")
+    drawn = [tuple(r) for r in language.training_texts(table, max_texts=40).collect()]
+    assert len(drawn) == len(set(drawn)) == 45
+    assert sum(lang == "es" for _, lang in drawn) == 5
+    assert language.fit_languages(table, max_texts=40).languages == ("en", "es")
+
+
 def test_large_buckets_lose_no_link(spark):
     words = prose(8, 1500).split()
     texts = [" ".join(words[30 * i : 30 * i + 400]) for i in range(36)]
