@@ -4,7 +4,8 @@ Every node of the document tree gets its characters per tag, lowered where much
 of the text is link text.  A node's sum is the total density of its children.
 The node with the largest sum among those at least as dense as the thinnest
 node between it and the body holds the article; an enclosing ``article`` or
-``main`` element widens it to the whole article.
+``main`` element widens it to the whole article.  Without one, it is widened to
+the text and headings beside it, such as further sections.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, reader
 comments, scripts and styles are left out.  A null or empty page, or one
@@ -41,6 +42,9 @@ ROLES = frozenset("navigation banner contentinfo complementary search form dialo
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
 CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Text beside the densest node has at least this share of the page's plain characters per tag.
+TEXT_SHARE = 1 / 3
 _SPACE = re.compile(r"\s+")
 
 
@@ -145,6 +149,44 @@ def _weigh(nodes: list[Node]) -> None:
                 node.parent.total += node.density
 
 
+def _plain_per_tag(node: Node) -> float:
+    return (node.chars - node.link_chars) / max(node.tags, 1)
+
+
+def _is_text(part: Node | str, least: float) -> bool:
+    """Whether a part of the page is running text rather than a menu or a notice."""
+    if isinstance(part, str):
+        return len(part.strip()) >= max(least, 1)
+    return not part.skipped and 2 * part.link_chars < part.chars and _plain_per_tag(part) >= least
+
+
+def _is_menu(part: Node | str) -> bool:
+    return isinstance(part, Node) and part.tag in BLOCKS and 2 * part.link_chars > part.chars
+
+
+def _widened(best: Node, body: Node) -> Node:
+    """The highest node with text or headings beside ``best``, without what surrounds them."""
+    least = TEXT_SHARE * min(_plain_per_tag(best), _plain_per_tag(body))
+    top = node = best
+    while node is not body and node.parent is not None:
+        inner, node = node, node.parent
+        parts = node.children
+        texts = [i for i, part in enumerate(parts) if part is inner or _is_text(part, least)]
+        first = start = texts[0]
+        while start > 0 and (
+            not parts[start - 1].strip()
+            if isinstance(parts[start - 1], str)
+            else parts[start - 1].tag in HEADINGS and not parts[start - 1].skipped
+        ):
+            start -= 1
+            if isinstance(parts[start], Node):
+                first = start
+        if len(texts) > 1 or first < texts[0]:
+            top = node
+        node.children = [p for p in parts[first : texts[-1] + 1] if p is inner or not _is_menu(p)]
+    return top
+
+
 def _main_node(nodes: list[Node]) -> Node:
     body = next((n for n in nodes if n.tag == "body"), nodes[0])
     dense = [n for n in nodes if not n.skipped and n.tag not in ("html", "body")]
@@ -157,9 +199,8 @@ def _main_node(nodes: list[Node]) -> Node:
         whole = _within(best, ("article", "main"))
         if whole is not None:
             return whole
-        # Without article markup, sibling blocks as dense as the page belong to the text as well.
         if best.total > 0 and best.tag not in ("p", "li", "h1", "h2", "h3", "blockquote", "b", "span"):
-            return best
+            return _widened(best, body)
     return next((n for n in nodes if n.tag in ("article", "main") and not n.skipped), body)
 
 

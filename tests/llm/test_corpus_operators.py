@@ -106,6 +106,17 @@ def test_main_text_leaves_out_boilerplate():
     assert html_text.main_text("<div>" * 5000 + "deep") == "deep"
 
 
+def test_main_text_has_all_sections_of_a_page_without_article():
+    texts = [f"Paragraph {i} " + "tells a part of the story. " * (2 + i % 4) for i in range(10)]
+    parts = ["".join(f"<p>{t}</p>" for t in texts[at : at + 5]) for at in (0, 5)]
+    sections = f"<h1>Title</h1><div>{parts[0]}</div> <h2>More</h2> <div>{parts[1]}</div>"
+    menu = "<ul><li><a href='/'>Home</a></li><li><a href='/b'>Blog</a></li></ul>"
+    expected = ["Title", *(t.strip() for t in texts[:5]), "More", *(t.strip() for t in texts[5:])]
+    for page in (sections, f"<div><div>{sections}</div></div>"):
+        html = f"<html><body>{menu}{page}{menu}<div>Site 2020</div></body></html>"
+        assert html_text.main_text(html).split("\n") == expected
+
+
 def test_personal_data_is_confirmed_by_validators():
     text = "mail a.b@c.org, _d@e.fr; card 4111 1111 1111 1111 or 4111 1111 1111 1112; 1.2.3.4 1.2.3.400 +44 20 7946 0000"
     kinds = [(k, text[a:b]) for k, a, b, _ in pii.find_spans(text)]
