@@ -41,6 +41,8 @@ BOILERPLATE = frozenset(
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
+# The end tag of the head may be left out: anything but these tags ends it.
+HEAD_CONTENT = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 CLOSES |= {"td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Text beside the densest node has at least this share of the page's plain characters per tag.
@@ -88,6 +90,8 @@ class _TreeBuilder(HTMLParser):
         self.nodes = [self.root]
 
     def handle_starttag(self, tag, attrs):
+        if tag == "body" or self.open.tag == "head" and tag not in HEAD_CONTENT:
+            self._close_within({"head"}, frozenset())
         if tag in BLOCKS:
             self._close_within({"p"}, BLOCKS - {"p"})
         if tag in CLOSES:
@@ -107,6 +111,8 @@ class _TreeBuilder(HTMLParser):
             self._close_within({tag}, frozenset() if tag in BLOCKS | SKIPPED else BLOCKS)
 
     def handle_data(self, data):
+        if self.open.tag == "head" and data.strip():
+            self._close_within({"head"}, frozenset())
         if not self.open.skipped:
             self.open.children.append(data)
 

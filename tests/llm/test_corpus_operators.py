@@ -117,6 +117,14 @@ def test_main_text_has_all_sections_of_a_page_without_article():
         assert html_text.main_text(html).split("\n") == expected
 
 
+def test_main_text_of_pages_that_leave_the_head_open():
+    text = "<p>A paragraph of the text.</p><p>And a second one.</p>"
+    for start in ("<body>", "", "<body class='x'><div>"):
+        page = f"<html><head><meta charset='utf-8'><title>Name</title>\n{start}<article>{text}</article>"
+        assert html_text.main_text(page) == "A paragraph of the text.\nAnd a second one."
+    assert html_text.main_text("<head><title>Name</title>Bare text") == "Bare text"
+
+
 def test_personal_data_is_confirmed_by_validators():
     text = "mail a.b@c.org, _d@e.fr; card 4111 1111 1111 1111 or 4111 1111 1111 1112; 1.2.3.4 1.2.3.400 +44 20 7946 0000"
     kinds = [(k, text[a:b]) for k, a, b, _ in pii.find_spans(text)]
