@@ -5,8 +5,8 @@ names a cell.  A query walks the cells by summed distance, nearest first, with
 a heap, until the cells it has met hold its share of all rows; the entries of
 those cells are then ranked on the original vectors in double precision.
 
-Null, empty, zero and non-finite vectors, and vectors shorter than the longest,
-take no part.  Repeated identical rows count once.  Fewer candidates than asked
+Null, empty, zero and non-finite vectors, and vectors of another length than the
+most frequent one, take no part.  Repeated identical rows count once.  Fewer candidates than asked
 for give fewer rows; an empty table gives an empty result.
 """
 
@@ -140,9 +140,11 @@ def nearest_neighbours(
         F.forall("vec", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
         & F.exists("vec", lambda x: x != 0)
     )
-    length = sound.agg(F.max(F.size("vec"))).first()[0]
-    if length is None:
+    lengths = sound.groupBy(F.size("vec").alias("length")).agg(F.count("*").alias("n"))
+    most = lengths.orderBy(F.desc("n"), F.desc("length")).first()
+    if most is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+    length = most["length"]
     sound = sound.where(F.size("vec") == length).dropDuplicates(["vec_id", "vec"])
     sample = sound.orderBy(F.xxhash64("vec_id"), "vec_id").limit(MAX_TRAINING_VECTORS).toPandas()
     points = np.stack(sample["vec"])

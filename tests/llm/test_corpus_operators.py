@@ -208,6 +208,14 @@ def test_neighbours_against_brute_force(spark):
     assert neighbours.nearest_neighbours(table.limit(0), "true").count() == 0
 
 
+def test_a_longer_stray_vector_leaves_the_others_in(spark):
+    points = np.random.default_rng(2).normal(size=(40, 8))
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(40, [1.0] * 9)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbours.nearest_neighbours(table, "true", count=3, searched_share=1.0).collect()
+    assert len(found) == 120 and all(r.query_id < 40 and r.vec_id < 40 for r in found)
+
+
 def test_packing_places_every_id_once(spark, odd_docs):
     rows = packing.pack_documents(odd_docs, tokenizer_file("byte_bpe_50k.json"), window=64).collect()
     assert len({r.doc_id for r in rows}) == 10
