@@ -1,9 +1,9 @@
-"""Score texts for toxicity with a weighted finite-state pattern grammar.
+"""Score texts for toxicity by learned word weights and clause rules.
 
 Insult words and stems are learned with weights from labelled documents.  A
-text is read clause by clause through small transducers: a negation or a
-reporting verb before an insult lowers its weight, a person addressed in the
-clause raises it, and a threat needs both a threatening verb and a target.  The
+text is read clause by clause: a negation or a reporting verb before an insult
+lowers its weight, a person addressed in the clause raises it, and a threat
+needs both a threatening verb and a target.  An insult counts without a target.  The
 sum over matched clauses is mapped to a probability by a logistic curve fitted
 on the same labelled documents.
 
@@ -58,7 +58,7 @@ def _insult(word: str, weights: dict[str, float]) -> float:
 
 
 def clause_score(words: list[str], weights: dict[str, float]) -> float:
-    """Weight of one clause after its words have passed through the transducers."""
+    """Weight of one clause: its insults and threats, changed by the words around them."""
     factor, insult, threat, target = 1.0, 0.0, False, False
     for word in words:
         if word in NEGATION:
