@@ -14,6 +14,7 @@ from revlens.llm import (
     neardup,
     neighbours,
     packing,
+    phrases,
     pii,
     quality,
     subwords,
@@ -105,3 +106,8 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Groups of documents that share at least 80% of their four-word shingles."""
     return neardup.near_duplicates(_table(spark, data_dir, "documents"), shingle_words=4)
+
+
+def document_phrases(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The best multi-word phrases of each language."""
+    return phrases.find_collocations(_table(spark, data_dir, "documents"))
