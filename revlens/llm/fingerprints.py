@@ -45,8 +45,8 @@ def _sequence_counts(data: bytes) -> np.ndarray:
         starts = np.concatenate([[0], starts])
     counts = np.zeros(2 * COUNT_LANES, dtype=np.int64)
     # In parts, so that a very long text needs little memory.
-    for at in range(0, len(starts), 1 << 18):
-        seen = np.lib.stride_tricks.sliding_window_view(padded, SEQUENCE_BYTES)[starts[at : at + (1 << 18)]]
+    for at in range(0, len(starts), 1 << 16):
+        seen = np.lib.stride_tricks.sliding_window_view(padded, SEQUENCE_BYTES)[starts[at : at + (1 << 16)]]
         inside = np.logical_and.accumulate(seen != _NEW_LINE, axis=1)
         halves = np.ascontiguousarray(seen * inside).view("<u8")
         mixed = (halves[:, 0] * _FACTORS[0]) ^ ((halves[:, 1] + _FACTORS[2]) * _FACTORS[1])

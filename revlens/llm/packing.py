@@ -18,18 +18,31 @@ import heapq
 import os
 import zlib
 from collections.abc import Iterator
+from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.pieces import Runs, encode_distinct, text_batches
 from revlens.sources.storage import new_run_dir, write_and_reload
 
 WINDOW = 1024
 END_ID = 0
 PIECES_PER_BLOCK = 800
 
+# Kinds of bytes that decide where a text can be cut.
+_PLAIN, _MARK = 1, 2
+_KIND = np.zeros(256, dtype=np.uint8)
+_KIND[list(b"0123456789ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz")] = _PLAIN
+_KIND[list(b".,;:!?\n")] = _MARK
+# First bytes of characters that are surely not white space.
+_VISIBLE = np.zeros(256, dtype=bool)
+_VISIBLE[33:127] = True
+_VISIBLE[0xC3:0xF5] = True
+_VISIBLE[[0xE1, 0xE2, 0xE3]] = False
+
 PIECE_TYPE = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 
 
@@ -69,7 +82,7 @@ def partition(lengths: list[int], windows: int) -> list[list[int]]:
         for k, (total, items) in enumerate(zip(sums_b[free:], items_b[free:])):
             at = len(sums_a) - 1 - k
             merged[at] = (merged[at][0] + total, merged[at][1] + items)
-        merged.sort(key=lambda g: -g[0])
+        merged.sort(key=itemgetter(0), reverse=True)
         if len(merged) == windows:
             least = merged[-1][0]
             merged = [(total - least, items) for total, items in merged]
@@ -89,18 +102,68 @@ def fill_windows(lengths: list[int], window: int) -> list[list[int]]:
         count += 1
 
 
+def starts_token(data: np.ndarray) -> np.ndarray:
+    """Places where the tokenizer's own pattern always starts a new word, so texts can be cut there.
+
+    These are a space before a word, a mark or line end after an ASCII letter
+    or digit, and such a character after a single line end.
+    """
+    before, here = data[:-1], data[1:]
+    kind, last_kind = _KIND[here], _KIND[before]
+    found = (kind == _MARK) & (last_kind == _PLAIN)
+    found[1:] |= (kind[1:] == _PLAIN) & (before[1:] == 10) & (data[:-2] > 32) & (data[:-2] < 127)
+    found[:-1] |= (here[:-1] == 32) & _VISIBLE[here[1:]]
+    return found
+
+
+@functools.lru_cache(maxsize=2)
+def _token_bytes(path: str) -> np.ndarray:
+    """How many bytes of text each id stands for; the vocabulary writes a byte as one character."""
+    vocabulary = _tokenizer(path).get_vocab(with_added_tokens=True)
+    sizes = np.zeros(max(vocabulary.values()) + 1, dtype=np.int64)
+    for token, i in vocabulary.items():
+        sizes[i] = len(token)
+    return sizes
+
+
+def encode_pieces(path: str, pieces: list[str]) -> Runs:
+    """Ids of many short pieces of text.
+
+    Pieces that start with a space and a letter are encoded as one text, which
+    the tokenizer cuts between them anyway, and its ids are dealt out by length.
+    """
+    tokenizer = _tokenizer(path)
+    joins = np.fromiter((p[0] == " " and "!" <= p[1:2] <= "~" for p in pieces), dtype=bool, count=len(pieces))
+    words = [piece for piece, joined in zip(pieces, joins) if joined]
+    others = [piece for piece, joined in zip(pieces, joins) if not joined]
+    encoded = tokenizer.encode_batch_fast(others, add_special_tokens=False)
+    rest = Runs.of([one.ids for one in encoded], np.int32)
+    parts, lengths = [rest.values], []
+    for at in range(0, len(words), 20_000):
+        texts = words[at : at + 20_000]
+        ids = np.array(tokenizer.encode_batch_fast(["".join(texts)], add_special_tokens=False)[0].ids, dtype=np.int32)
+        ends = np.cumsum([len(text.encode()) for text in texts])
+        cuts = np.searchsorted(np.cumsum(_token_bytes(path)[ids]), ends) + 1
+        parts.append(ids)
+        lengths.append(np.diff(cuts, prepend=0))
+    sizes = np.concatenate([rest.lengths, *lengths])
+    starts = np.cumsum(sizes) - sizes
+    place = np.empty(len(pieces), dtype=np.int64)
+    place[~joins] = np.arange(len(others))
+    place[joins] = np.arange(len(others), len(pieces))
+    return Runs(np.concatenate(parts), starts[place], sizes[place])
+
+
 def _tokenize(path: str, window: int):
+    encode = functools.partial(encode_pieces, path)
+
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer = _tokenizer(path)
         for batch in batches:
             rows = []
-            for at in range(0, len(batch), 64):
-                part = batch.iloc[at : at + 64]
-                encoded = tokenizer.encode_batch_fast(
-                    part["text"].tolist(), add_special_tokens=False
-                )
-                for doc_id, found in zip(part["doc_id"], encoded):
-                    ids = np.array([*found.ids, END_ID], dtype="<u4")
+            doc_ids = iter(batch["doc_id"])
+            for texts in text_batches(batch["text"].tolist()):
+                for found in encode_distinct(texts, starts_token, encode):
+                    doc_id, ids = next(doc_ids), np.append(found, END_ID).astype("<u4")
                     for start, length in cut_points(len(ids), window):
                         crc = zlib.crc32(ids[start : start + length].tobytes())
                         rows.append((doc_id, start, length, crc, len(ids)))

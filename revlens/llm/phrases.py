@@ -7,8 +7,10 @@ Frequent pairs are ranked in turn and count as the first half of a pair with
 the word that follows, so longer phrases come from the same step.
 
 Texts are cut into chunks once.  A chunk keeps its word sequence as numbers and
-a dictionary of its own words or phrases; only dictionary entries are joined
-with the corpus counts, so no task ever holds the corpus vocabulary.
+a dictionary of its own words; only dictionary entries are joined with the
+corpus ranks, so no task ever holds the corpus vocabulary.  Which phrases are
+frequent enough to grow is told to the tasks by a bit filter of fixed size.  It
+never misses one; what it lets through by chance falls to the final count.
 
 Null texts count as empty, null languages as ``und``.  Repeated rows count each
 time.  A table without frequent phrases gives an empty result.
@@ -25,6 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from revlens.llm.pieces import text_batches
 from revlens.operators.ranking import top_n_per_group, with_global_position
 from revlens.sources.storage import new_run_dir, write_and_reload
 
@@ -32,7 +35,6 @@ LONGEST = 4
 LEAST_COUNT = 30
 PHRASES_PER_LANGUAGE = 2000
 
-CHUNK_CHARS = 16_000_000
 TILE = 1024
 # Tiles on each side of the frequent corner of the id plane, where full tiles can lie.
 GRID = 64
@@ -40,7 +42,9 @@ GRID = 64
 FULL_TILE = TILE * TILE // 16
 
 CHUNK_TYPE = "chunk long, lang string, word string, local int, n long, tokens binary"
-PAIR_TYPE = "chunk long, prefix long, word long, n long"
+# Bits of the filter that tells tasks which phrases are frequent.
+FILTER_BITS = 1 << 27
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 # What each byte does: 0 belongs to a word, 1 ends a word, 2 ends a piece of text.
 _ROLE = np.zeros(256, dtype=np.uint8)
@@ -63,26 +67,13 @@ def split_words(data: bytes) -> tuple[pa.Array, np.ndarray]:
     return pa.Array.from_buffers(pa.large_string(), len(starts), buffers), first
 
 
-def _chunks(texts: list[str]) -> Iterator[bytes]:
-    """Texts joined to chunks of bounded length; a longer text is a chunk of its own."""
-    held, size = [], 0
-    for text in texts:
-        if held and size + len(text) > CHUNK_CHARS:
-            yield "\n".join(held).encode("utf-8", "surrogatepass")
-            held, size = [], 0
-        held.append(text)
-        size += len(text)
-    if held:
-        yield "\n".join(held).encode("utf-8", "surrogatepass")
-
-
 def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Per chunk one row for each of its words and one for its word sequence; -1 ends a piece."""
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang, rows in batch.groupby("lang", sort=False):
-            for data in _chunks(rows["text"].tolist()):
-                words, first = split_words(data)
+            for texts in text_batches(rows["text"].tolist()):
+                words, first = split_words("\n".join(texts).encode("utf-8", "surrogatepass"))
                 coded = words.dictionary_encode()
                 local = coded.indices.to_numpy()
                 entries = pd.DataFrame({"word": coded.dictionary.to_pandas()})
@@ -127,43 +118,77 @@ def count_pairs(first: np.ndarray, second: np.ndarray, shift: int) -> tuple[np.n
     return np.concatenate([*codes, coordinates]), np.concatenate([*counts, found])
 
 
-def _pairs_of(chunk: int, tokens: bytes, shift: int, known: list[tuple[np.ndarray, np.ndarray]]) -> pd.DataFrame:
-    """Counted pairs of a phrase and its next word; ``known`` leads from words to phrases of that length."""
-    ids = np.frombuffer(tokens, dtype="<i4").astype(np.int64)
-    prefix = ids
-    for size, (codes, phrases) in enumerate(known, start=1):
-        prefix, after = prefix[: max(0, len(ids) - size)], ids[size:]
-        wanted = np.where((prefix >= 0) & (after >= 0), prefix << shift | after, -1)
-        at = np.searchsorted(codes, wanted).clip(max=max(0, len(codes) - 1))
-        prefix = np.where(codes[at] == wanted, phrases[at], -1) if len(codes) else np.full(len(wanted), -1)
-    after = ids[len(known) + 1 :]
-    prefix = prefix[: len(after)]
-    both = (prefix >= 0) & (after >= 0)
-    codes, counts = count_pairs(prefix[both], after[both], shift)
-    return pd.DataFrame({"chunk": chunk, "prefix": codes >> shift, "word": codes & ((1 << shift) - 1), "n": counts})
+def rank_pairs(first: np.ndarray, second: np.ndarray, shift: int) -> tuple[np.ndarray, np.ndarray]:
+    """Number pairs by falling frequency: the pair of each number, and the number at each place."""
+    codes, place, counts = np.unique(first << shift | second, return_inverse=True, return_counts=True)
+    order = np.argsort(-counts, kind="stable")
+    rank = np.empty_like(order)
+    rank[order] = np.arange(len(order))
+    return codes[order], rank[place]
+
+
+def _filter_places(words: list[np.ndarray]) -> np.ndarray:
+    """The filter bit of each phrase, given its first words, second words and so on."""
+    mixed = np.zeros(len(words[0]), dtype=np.uint64)
+    for word in words:
+        mixed = (mixed ^ word.astype(np.uint64)) * _FACTOR
+        mixed ^= mixed >> np.uint64(32)
+    return (mixed % np.uint64(FILTER_BITS)).astype(np.int64)
+
+
+def _growing(ids: np.ndarray, size: int, frequent: np.ndarray | None) -> np.ndarray:
+    """Places where a phrase of ``size`` words may be frequent: both phrases one word shorter are."""
+    places = max(0, len(ids) - size + 2)
+    words = [ids[k : k + places] for k in range(size - 1)]
+    known = np.logical_and.reduce([word >= 0 for word in words])
+    if frequent is not None:
+        bits = _filter_places(words)
+        known &= (frequent[bits >> 3] >> (bits & 7)) & 1 == 1
+    return np.flatnonzero(known[:-1] & known[1:])
 
 
-def _count_word_pairs(shift: int):
+def _count_phrases(size: int, shift: int, frequent: np.ndarray | None):
+    """Per chunk, its distinct phrases of ``size`` words as columns of word ranks, and their counts."""
+
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        last = (1 << shift) - 1
         for batch in batches:
-            for chunk, tokens in zip(batch["chunk"], batch["tokens"]):
-                yield _pairs_of(chunk, tokens, shift, [])
+            for tokens in batch["tokens"]:
+                ids = np.frombuffer(tokens, dtype="<i4").astype(np.int64)
+                at = _growing(ids, size, frequent)
+                prefix, steps = ids[at], []
+                for k in range(1, size - 1):
+                    pairs, prefix = rank_pairs(prefix, ids[at + k], shift)
+                    steps.append(pairs)
+                codes, counts = count_pairs(prefix, ids[at + size - 1], shift)
+                columns = {"n": counts}
+                for k in range(size - 1, 0, -1):
+                    columns[f"w{k}"] = codes & last
+                    codes = codes >> shift
+                    if k > 1:
+                        codes = steps[k - 2][codes]
+                yield pd.DataFrame(columns | {"w0": codes})[[*_columns(size), "n"]]
 
     return count
 
 
-def _count_longer(shift: int, size: int):
-    def count(chunks: pd.DataFrame, entries: pd.DataFrame) -> pd.DataFrame:
-        known = []
-        for length in range(2, size):
-            part = entries[entries["size"] == length]
-            codes = (part["prefix"].to_numpy() << shift) | part["word"].to_numpy()
-            order = codes.argsort()
-            known.append((codes[order], part["id"].to_numpy()[order]))
-        found = [_pairs_of(c, t, shift, known) for c, t in zip(chunks["chunk"], chunks["tokens"])]
-        return pd.concat(found) if found else pd.DataFrame(columns=["chunk", "prefix", "word", "n"])
+def _columns(size: int) -> list[str]:
+    return [f"w{k}" for k in range(size)]
 
-    return count
+
+def _frequent_filter(phrases: DataFrame, size: int) -> np.ndarray:
+    """A bit filter of phrases: :data:`FILTER_BITS` bits, however many phrases there are."""
+
+    def places(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            bits = _filter_places([batch[c].to_numpy() for c in _columns(size)])
+            yield pd.DataFrame({"at": bits >> 6, "bits": np.left_shift(np.int64(1), bits & 63)})
+
+    found = phrases.select(*_columns(size)).mapInPandas(places, "at long, bits long")
+    found = found.groupBy("at").agg(F.bit_or("bits").alias("bits")).toPandas()
+    bits = np.zeros(FILTER_BITS // 64, dtype="<i8")
+    bits[found["at"].to_numpy(dtype=np.int64)] = found["bits"].to_numpy(dtype=np.int64)
+    return bits.view(np.uint8)
 
 
 def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> tuple[DataFrame, DataFrame]:
@@ -193,25 +218,21 @@ def frequent_phrases(docs: DataFrame, longest: int = LONGEST, least: int = LEAST
         f"{run_dir}/tokens",
     )
 
-    levels, known = [words], None
+    words = words.withColumn("w0", F.col("id"))
+    levels, frequent = [words], None
     for size in range(2, longest + 1):
-        if known is None:
-            pairs = tokens.mapInPandas(_count_word_pairs(shift), PAIR_TYPE)
-        else:
-            pairs = tokens.groupBy("chunk").cogroup(known.groupBy("chunk")).applyInPandas(
-                _count_longer(shift, size), PAIR_TYPE
-            )
-        pairs = write_and_reload(pairs, f"{run_dir}/pairs{size}")
-        frequent = pairs.groupBy("prefix", "word").agg(F.sum("n").alias("a")).where(F.col("a") >= least)
-        ranked = with_global_position(frequent, [F.desc("a"), F.asc("prefix"), F.asc("word")], "id")
-        heads = levels[-1].select(F.col("id").alias("prefix"), "lang", F.col("phrase").alias("head"))
-        tails = words.select(F.col("id").alias("word"), F.col("phrase").alias("tail"))
-        named = ranked.join(heads, "prefix").join(tails, "word")
+        columns = _columns(size)
+        result_type = ", ".join(f"{c} long" for c in [*columns, "n"])
+        counted = tokens.mapInPandas(_count_phrases(size, shift, frequent), result_type)
+        counted = counted.groupBy(*columns).agg(F.sum("n").alias("a")).where(F.col("a") >= least)
+        found = write_and_reload(counted, f"{run_dir}/counts{size}")
+        heads = levels[-1].select("lang", F.col("phrase").alias("head"), *columns[:-1])
+        tails = words.select(F.col("id").alias(columns[-1]), F.col("phrase").alias("tail"))
+        named = found.join(heads, columns[:-1]).join(tails, columns[-1])
         named = named.withColumn("phrase", F.concat_ws(" ", "head", "tail")).drop("head", "tail")
         levels.append(write_and_reload(named, f"{run_dir}/phrases{size}"))
-        step = pairs.join(levels[-1].select("prefix", "word", "id"), ["prefix", "word"])
-        step = step.select("chunk", F.lit(size).alias("size"), "prefix", "word", "id")
-        known = step if known is None else known.unionByName(step)
+        if size < longest:
+            frequent = _frequent_filter(found, size)
 
     phrases = None
     for size, level in enumerate(levels, start=1):

@@ -91,10 +91,8 @@ def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document and whether they decode to its exact text."""
     model = _tokenizer_file("piece_bpe_32k.model")
     docs = _table(spark, data_dir, "documents")
-
-    ids = docs.select("doc_id", "text", subwords.encode(F.col("text"), model).alias("ids"))
-    exact = subwords.decode(F.col("ids"), model) == F.coalesce("text", F.lit(""))
-    return ids.select("doc_id", F.size("ids").cast(LongType()).alias("n_ids"), "ids", exact.alias("exact"))
+    encoded = docs.select("doc_id", subwords.encode(F.col("text"), model).alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.ids").cast(LongType()).alias("n_ids"), "encoded.ids", "encoded.exact")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,16 +13,20 @@ from __future__ import annotations
 
 import functools
 import math
-import re
 from dataclasses import dataclass
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, IntegerType, StringType
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+
+from revlens.llm.pieces import Runs, encode_distinct, text_batches
 
 MARK = "▁"
-_WORD = re.compile(r" ?[^ ]+| ")
+# Characters whose words are encoded together; more share more work and take more memory.
+BATCH_CHARS = 4_000_000
+ENCODED_TYPE = StructType([StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
 
 
 @dataclass(frozen=True)
@@ -31,13 +35,20 @@ class Vocabulary:
 
     pieces: dict[str, tuple[int, float]]
     byte_ids: tuple[int, ...]
-    longest: int
     byte_score: float
 
     @functools.cached_property
-    def names(self) -> dict[int, bytes]:
+    def endings(self) -> dict[str, float]:
+        """The trie of reversed pieces: every ending of a piece, with its score if it is a piece itself."""
+        ends = {piece[at:]: -math.inf for piece in self.pieces for at in range(len(piece))}
+        return ends | {piece: score for piece, (_, score) in self.pieces.items()}
+
+    @functools.cached_property
+    def names(self) -> Runs:
+        """The bytes that each id stands for."""
         texts = {i: p.replace(MARK, " ").encode() for p, (i, _) in self.pieces.items()}
-        return texts | {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        texts |= {i: bytes([b]) for b, i in enumerate(self.byte_ids)}
+        return Runs.of([texts.get(i, b"") for i in range(max(texts) + 1)], np.uint8)
 
 
 @functools.lru_cache(maxsize=2)
@@ -50,7 +61,7 @@ def load_vocabulary(path: str) -> Vocabulary:
     ids = [i for i in range(size) if not (model.is_control(i) or model.is_unknown(i) or model.is_byte(i))]
     pieces = {model.id_to_piece(i): (i, -math.log(10.0 + rank)) for rank, i in enumerate(ids)}
     bytes_ = tuple(model.piece_to_id(f"<0x{b:02X}>") for b in range(256))
-    return Vocabulary(pieces, bytes_, max(map(len, pieces)), -2 * math.log(10.0 + size))
+    return Vocabulary(pieces, bytes_, -2 * math.log(10.0 + size))
 
 
 def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, list[int]]:
@@ -58,7 +69,7 @@ def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, list[int]
     encoded = {}
     scores, cuts = [0.0], [0]
     before = ""
-    pieces, longest = vocabulary.pieces, vocabulary.longest
+    pieces, endings = vocabulary.pieces, vocabulary.endings
     for word in sorted(words):
         shared = 0
         for a, b in zip(before, word):
@@ -69,12 +80,16 @@ def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, list[int]
         # A mark that the text itself holds must not turn into a space.
         marked = word.replace(MARK, "\0").replace(" ", MARK)
         for end in range(shared + 1, len(word) + 1):
-            char_bytes = len(word[end - 1].encode("utf-8", "surrogatepass"))
+            char = word[end - 1]
+            char_bytes = 1 if char < "\x80" else len(char.encode("utf-8", "surrogatepass"))
             best, cut = scores[end - 1] + vocabulary.byte_score * char_bytes, -1
-            for start in range(max(0, end - longest), end):
-                found = pieces.get(marked[start:end])
-                if found is not None and scores[start] + found[1] > best:
-                    best, cut = scores[start] + found[1], start
+            # Back from the end, as far as some piece still ends like this.
+            for start in range(end - 1, -1, -1):
+                score = endings.get(marked[start:end])
+                if score is None:
+                    break
+                if scores[start] + score >= best:
+                    best, cut = scores[start] + score, start
             scores.append(best)
             cuts.append(cut)
         ids, end = [], len(word)
@@ -91,27 +106,51 @@ def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, list[int]
     return encoded
 
 
-def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[list[int]]:
+def encode_texts(texts: list[str | None], vocabulary: Vocabulary) -> list[np.ndarray]:
     """Ids of whole texts; each distinct word is segmented once."""
-    split = [_WORD.findall(text or "") for text in texts]
-    known = encode_words({word for words in split for word in words}, vocabulary)
-    return [[i for word in words for i in known[word]] for words in split]
+
+    def encode(words: list[str]) -> Runs:
+        known = encode_words(set(words), vocabulary)
+        return Runs.of([known[word] for word in words], np.int32)
+
+    # A word starts with the space before it.
+    return encode_distinct([text or "" for text in texts], lambda data: data[1:] == 32, encode)
 
 
 def decode_ids(ids, vocabulary: Vocabulary) -> str:
     """The exact text that was encoded."""
-    names = vocabulary.names
-    return b"".join([names[i] for i in ids]).decode("utf-8", "surrogatepass")
+    letters, _ = vocabulary.names.gather(np.asarray(ids, dtype=np.int64))
+    return letters.tobytes().decode("utf-8", "surrogatepass")
+
+
+def decode_many(rows: list[np.ndarray], vocabulary: Vocabulary) -> list[str]:
+    """The exact texts of many rows of ids."""
+    if not rows:
+        return []
+    letters, ends = vocabulary.names.gather(np.concatenate(rows).astype(np.int64))
+    last = np.concatenate([[0], ends])[np.cumsum([len(row) for row in rows])]
+    edges = [0, *last.tolist()]
+    joined = letters.tobytes()
+    return [joined[a:b].decode("utf-8", "surrogatepass") for a, b in zip(edges, edges[1:])]
 
 
 def encode(text: Column, model_path: str) -> Column:
-    """Piece ids of a text column; every worker must be able to read ``model_path``."""
+    """``ids`` of a text column, and whether they decode to the ``exact`` text.
+
+    Every worker must be able to read ``model_path``.
+    """
 
-    @F.pandas_udf(ArrayType(IntegerType()))
-    def encoded(texts: pd.Series) -> pd.Series:
+    @F.pandas_udf(ENCODED_TYPE)
+    def encoded(texts: pd.Series) -> pd.DataFrame:
         vocabulary = load_vocabulary(model_path)
-        parts = (texts.iloc[i : i + 500].tolist() for i in range(0, len(texts), 500))
-        return pd.Series([ids for part in parts for ids in encode_texts(part, vocabulary)], dtype=object)
+        ids, exact = [], []
+        for part in text_batches(texts.fillna("").tolist(), BATCH_CHARS):
+            found = encode_texts(part, vocabulary)
+            ids += found
+            for at in range(0, len(part), 200):
+                back = decode_many(found[at : at + 200], vocabulary)
+                exact += [a == b for a, b in zip(part[at : at + 200], back)]
+        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
 
     return encoded(text)
 
@@ -122,6 +161,6 @@ def decode(ids: Column, model_path: str) -> Column:
     @F.pandas_udf(StringType())
     def decoded(rows: pd.Series) -> pd.Series:
         vocabulary = load_vocabulary(model_path)
-        return rows.map(lambda r: "" if r is None else decode_ids(r, vocabulary))
+        return pd.Series(decode_many([[] if r is None else r for r in rows], vocabulary), dtype=object)
 
     return decoded(ids)
