@@ -173,3 +173,32 @@ def repeated_pairs(model_frame: DataFrame) -> DataFrame:
         F.max("rating").alias("max_rating"),
     )
     return grouped.where(F.col("rows") >= 2)
+
+
+def seasonal_patterns(clean: DataFrame, min_ratings: int = 10) -> DataFrame:
+    """Twelve months per product with more than ``min_ratings`` dated ratings, against the whole site.
+
+    ``seasonal_index`` is the month's share of the product's ratings over the
+    month's share of all ratings.  Reviews are counted once per product and
+    month; everything after that reads those counts.
+    """
+    dated = clean.where(F.col("rating").isNotNull() & F.col("review_date").isNotNull())
+    cells = dated.groupBy("asin", F.month("review_date").alias("month")).agg(
+        F.count("rating").alias("n"), F.sum("rating").alias("total")
+    )
+    # One row of twelve site-wide counts.
+    months = range(1, 13)
+    site = cells.agg(F.array(*[F.sum(F.when(F.col("month") == m, F.col("n"))) for m in months]).alias("site"),
+                     F.sum("n").alias("site_n"))
+    held = F.map_from_entries(F.collect_list(F.struct("month", F.struct("n", "total").alias("cell"))))
+    products = cells.groupBy("asin").agg(F.sum("n").alias("product_n"), held.alias("held"))
+    grid = products.where(F.col("product_n") > min_ratings).crossJoin(F.broadcast(site)).withColumn(
+        "month", F.explode(F.array(*[F.lit(m) for m in months]))
+    )
+    cell = F.try_element_at("held", F.col("month"))
+    count = F.coalesce(cell["n"], F.lit(0))
+    share = count / F.col("product_n")
+    return grid.select(
+        "asin", "month", count.cast("bigint").alias("review_count"), (cell["total"] / cell["n"]).alias("avg_rating"),
+        (share / (F.get("site", F.col("month") - 1) / F.col("site_n"))).alias("seasonal_index"),
+    )

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from revlens.operators import reports, stats
+from revlens.operators import related, reports, stats
 from revlens.plans.prepare import cleaned, model_frame_tables
 from revlens.sources.storage import new_run_dir, write_and_reload
 
@@ -98,3 +98,13 @@ def cold_start_items(spark: SparkSession, data_dir: str, n: int | None = 10) ->
 def most_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The five users with the most ratings."""
     return reports.most_active_users(model_frame_tables(spark, data_dir)["model_frame"])
+
+
+def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In which calendar months each product is reviewed more or less than the site as a whole."""
+    return stats.seasonal_patterns(cleaned(spark, data_dir))
+
+
+def also_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per product, the ten products most often reviewed by the same users."""
+    return related.also_reviewed(model_frame_tables(spark, data_dir)["model_frame"])

@@ -267,3 +267,32 @@ SELECT user_id,
        CASE WHEN c1 = c0 THEN 0.5 ELSE (c - c0) / (c1 - c0) END AS s_review_count
 FROM profiles CROSS JOIN bounds
 """
+
+# Ten most related products: the share of users of either product who reviewed both.
+ALSO_REVIEWED_PRODUCTS_SQL = _FRAME + """,
+seen AS (SELECT DISTINCT userId, asin FROM frame),
+sizes AS (SELECT asin, count(*) AS users FROM seen GROUP BY asin),
+both_seen AS (
+  SELECT a.asin, b.asin AS other_asin, count(*) AS shared_users
+  FROM seen a JOIN seen b ON a.userId = b.userId AND a.asin <> b.asin GROUP BY ALL),
+scored AS (
+  SELECT p.asin, other_asin, shared_users,
+         CAST(shared_users AS DOUBLE) / (s.users + o.users - shared_users) AS score
+  FROM both_seen p JOIN sizes s ON s.asin = p.asin JOIN sizes o ON o.asin = p.other_asin),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin ORDER BY score DESC, other_asin) AS INTEGER) AS rank FROM scored)
+SELECT asin, rank, other_asin, shared_users, score FROM ranked WHERE rank <= 10
+"""
+
+# Twelve months per product with more than ten dated ratings, against the months of all products.
+SEASONAL_PATTERNS_SQL = _CLEAN + """,
+dated AS (SELECT asin, month(review_date) AS month, rating FROM clean WHERE rating IS NOT NULL AND review_date IS NOT NULL),
+site AS (SELECT month, count(*) AS n FROM dated GROUP BY month),
+listed AS (SELECT asin, count(*) AS n FROM dated GROUP BY asin HAVING count(*) > 10),
+cells AS (SELECT asin, month, count(*) AS n, avg(rating) AS avg_rating FROM dated GROUP BY asin, month)
+SELECT l.asin, CAST(m.month AS INTEGER) AS month, coalesce(c.n, 0) AS review_count, c.avg_rating,
+       (coalesce(c.n, 0) / l.n) / (s.n / (SELECT sum(n) FROM site)) AS seasonal_index
+FROM listed l CROSS JOIN range(1, 13) m(month)
+LEFT JOIN cells c ON c.asin = l.asin AND c.month = m.month
+LEFT JOIN site s ON s.month = m.month
+"""

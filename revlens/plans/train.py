@@ -86,13 +86,17 @@ def evaluate_trained_model(spark: SparkSession, data_dir: str) -> DataFrame:
     return metrics.rating_metrics(training.predict(model, test, keep_unscored=True))
 
 
-def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Train, store the bundle, then answer the requests from the loaded bundle."""
+def trained_bundle(spark: SparkSession, data_dir: str) -> str:
+    """Fit the default model on the training rows and store it as a bundle; return the bundle's path."""
     tables = split_frame_tables(spark, data_dir)
     model = _fit_default(tables)
     uf, vf = training.factor_tables(model)
-    path = store_bundle(spark, tables, uf, vf, {"rank": 50, "reg_param": 0.1, "max_iter": 10}, model)
-    b = load_bundle(spark, path, with_model=True)
+    return store_bundle(spark, tables, uf, vf, {"rank": 50, "reg_param": 0.1, "max_iter": 10}, model)
+
+
+def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train, store the bundle, then answer the requests from the loaded bundle."""
+    b = load_bundle(spark, trained_bundle(spark, data_dir), with_model=True)
     return recommend.recommend_for_requests(
         requests_table(spark, data_dir), b.users, b.items, b.frame,
         b.model.userFactors, b.model.itemFactors,

@@ -33,6 +33,8 @@ CASES = [
     (describe.top_n_items, ref.TOP_N_ITEMS_SQL),
     (describe.cold_start_items, ref.COLD_START_ITEMS_SQL),
     (describe.most_active_users, ref.MOST_ACTIVE_USERS_SQL),
+    (describe.seasonal_patterns, ref.SEASONAL_PATTERNS_SQL),
+    (describe.also_reviewed_products, ref.ALSO_REVIEWED_PRODUCTS_SQL),
 ]
 
 
