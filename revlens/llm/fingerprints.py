@@ -16,14 +16,13 @@ texts have equal fingerprints, repeated rows included.
 
 from __future__ import annotations
 
-import base64
 import hashlib
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, StringType
+from pyspark.sql.types import BinaryType, DoubleType
 
 HASH_LANES = 8
 COUNT_LANES = 256
@@ -82,25 +81,23 @@ def compare(first: bytes, second: bytes) -> float:
     return float(min(1.0, max(0.0, a @ b / size))) if size else 0.0
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(BinaryType())
 def _fingerprint(texts: pd.Series) -> pd.Series:
-    return texts.map(lambda text: base64.b64encode(fingerprint_text(text)).decode())
+    return texts.map(fingerprint_text)
 
 
-@F.pandas_udf(StringType())
+@F.pandas_udf(BinaryType())
 def _combined(first: pd.Series, second: pd.Series, sign: pd.Series) -> pd.Series:
-    rows = zip(first.map(base64.b64decode), second.map(base64.b64decode), sign)
-    return pd.Series([base64.b64encode(combine(*row)).decode() for row in rows], dtype=object)
+    return pd.Series([combine(*row) for row in zip(first, second, sign)], dtype=object)
 
 
 @F.pandas_udf(DoubleType())
 def _likeness(first: pd.Series, second: pd.Series) -> pd.Series:
-    pairs = zip(first.map(base64.b64decode), second.map(base64.b64decode))
-    return pd.Series([compare(a, b) for a, b in pairs], dtype=float)
+    return pd.Series([compare(a, b) for a, b in zip(first, second)], dtype=float)
 
 
 def fingerprint(text: Column) -> Column:
-    """Fingerprints of a text column, as base64."""
+    """Fingerprints of a text column, as binary values of equal length."""
     return _fingerprint(F.coalesce(text, F.lit("")))
 
 

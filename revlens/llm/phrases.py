@@ -35,6 +35,8 @@ LONGEST = 4
 LEAST_COUNT = 30
 PHRASES_PER_LANGUAGE = 2000
 
+# Characters of text per chunk, which bounds what a task holds at a time.
+CHUNK_CHARS = 4_000_000
 TILE = 1024
 # Tiles on each side of the frequent corner of the id plane, where full tiles can lie.
 GRID = 64
@@ -72,7 +74,7 @@ def _number_words(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     chunk = TaskContext.get().partitionId() << 32
     for batch in batches:
         for lang, rows in batch.groupby("lang", sort=False):
-            for texts in text_batches(rows["text"].tolist()):
+            for texts in text_batches(rows["text"].tolist(), CHUNK_CHARS):
                 words, first = split_words("\n".join(texts).encode("utf-8", "surrogatepass"))
                 coded = words.dictionary_encode()
                 local = coded.indices.to_numpy()

@@ -90,9 +90,8 @@ def embedding_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_subwords(spark: SparkSession, data_dir: str) -> DataFrame:
     """Piece ids of every document and whether they decode to its exact text."""
     model = _tokenizer_file("piece_bpe_32k.model")
-    docs = _table(spark, data_dir, "documents")
-    encoded = docs.select("doc_id", subwords.encode(F.col("text"), model).alias("encoded"))
-    return encoded.select("doc_id", F.size("encoded.ids").cast(LongType()).alias("n_ids"), "encoded.ids", "encoded.exact")
+    encoded = subwords.encode_documents(_table(spark, data_dir, "documents"), model)
+    return encoded.select("doc_id", F.size("ids").cast(LongType()).alias("n_ids"), "ids", "exact")
 
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,20 +13,20 @@ from __future__ import annotations
 
 import functools
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import StringType
 
 from revlens.llm.pieces import Runs, encode_distinct, text_batches
 
 MARK = "▁"
 # Characters whose words are encoded together; more share more work and take more memory.
 BATCH_CHARS = 4_000_000
-ENCODED_TYPE = StructType([StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
 
 
 @dataclass(frozen=True)
@@ -134,25 +134,29 @@ def decode_many(rows: list[np.ndarray], vocabulary: Vocabulary) -> list[str]:
     return [joined[a:b].decode("utf-8", "surrogatepass") for a, b in zip(edges, edges[1:])]
 
 
-def encode(text: Column, model_path: str) -> Column:
-    """``ids`` of a text column, and whether they decode to the ``exact`` text.
+def encode_documents(docs: DataFrame, model_path: str) -> DataFrame:
+    """Piece ids of ``docs`` (``doc_id``, ``text``), and whether they decode to the ``exact`` text.
 
-    Every worker must be able to read ``model_path``.
+    Every worker must be able to read ``model_path``.  Each text is encoded
+    once, and results leave a task in parts of bounded size.
     """
 
-    @F.pandas_udf(ENCODED_TYPE)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
+    def encoded(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         vocabulary = load_vocabulary(model_path)
-        ids, exact = [], []
-        for part in text_batches(texts.fillna("").tolist(), BATCH_CHARS):
-            found = encode_texts(part, vocabulary)
-            ids += found
-            for at in range(0, len(part), 200):
-                back = decode_many(found[at : at + 200], vocabulary)
-                exact += [a == b for a, b in zip(part[at : at + 200], back)]
-        return pd.DataFrame({"ids": pd.Series(ids, dtype=object), "exact": pd.Series(exact, dtype=bool)})
-
-    return encoded(text)
+        for batch in batches:
+            at = 0
+            for texts in text_batches(batch["text"].tolist(), BATCH_CHARS):
+                ids = encode_texts(texts, vocabulary)
+                exact = []
+                for i in range(0, len(texts), 200):
+                    back = decode_many(ids[i : i + 200], vocabulary)
+                    exact += [a == b for a, b in zip(texts[i : i + 200], back)]
+                doc_ids = batch["doc_id"].iloc[at : at + len(texts)].astype("Int64").array
+                yield pd.DataFrame({"doc_id": doc_ids, "ids": ids, "exact": exact})
+                at += len(texts)
+
+    rows = docs.select(F.col("doc_id").cast("long"), F.coalesce("text", F.lit("")).alias("text"))
+    return rows.mapInPandas(encoded, "doc_id long, ids array<int>, exact boolean")
 
 
 def decode(ids: Column, model_path: str) -> Column:

@@ -69,6 +69,6 @@ def test_subwords_have_the_best_score_of_all_segmentations():
 def test_subword_columns_decode_exactly(spark):
     model = tokenizer_file("piece_bpe_32k.model")
     docs = spark.createDataFrame(list(enumerate([*odd_texts(200, 40), None, "", "▁ mark"])), "doc_id long, text string")
-    encoded = docs.withColumn("encoded", subwords.encode(F.col("text"), model))
-    rows = encoded.withColumn("back", subwords.decode(F.col("encoded.ids"), model)).collect()
-    assert all(r.encoded.exact and r.back == (r.text or "") for r in rows)
+    encoded = subwords.encode_documents(docs, model).join(docs, "doc_id")
+    rows = encoded.withColumn("back", subwords.decode(F.col("ids"), model)).collect()
+    assert len(rows) == 203 and all(r.exact and r.back == (r.text or "") for r in rows)
