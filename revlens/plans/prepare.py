@@ -57,7 +57,12 @@ def table_round_trip(
 
 
 def model_frame_tables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> dict[str, DataFrame]:
-    """Build and store the model frame with its user and product dictionaries.
+    """Build and store the model frame of a data folder; see :func:`store_model_frame`."""
+    return store_model_frame(cleaned(spark, data_dir, as_of), new_run_dir(spark, "model_frame"))
+
+
+def store_model_frame(clean: DataFrame, base: str, label=features.split_dataset) -> dict[str, DataFrame]:
+    """Build the model frame of cleaned reviews and store it with its dictionaries under ``base``.
 
     Returns the stored ``model_frame``, its split-labelled form
     ``split_frame``, the ``users`` and ``items`` dictionaries, and the
@@ -65,18 +70,17 @@ def model_frame_tables(spark: SparkSession, data_dir: str, as_of=AS_OF) -> dict[
     are stored without it, and statistics, dictionaries and frame are built
     from that slim table; the two dictionaries are independent jobs and are
     submitted together.  The frame is stored once, labelled with its split
-    and partitioned by it, so later steps (description, segmentation,
+    by ``label`` and partitioned by it, so later steps (description, segmentation,
     training, evaluation) read it instead of recomputing the cleaning and the
     joins, and a split is read without scanning the others.
     """
-    base = new_run_dir(spark, "model_frame")
-    rows = write_and_reload(features.modelling_rows(cleaned(spark, data_dir, as_of)), f"{base}/rows")
+    rows = write_and_reload(features.modelling_rows(clean), f"{base}/rows")
     with ThreadPoolExecutor(max_workers=2) as pool:
         users_job = pool.submit(lambda: write_and_reload(features.index_users(rows), f"{base}/users"))
         items_job = pool.submit(lambda: write_and_reload(features.index_items(rows), f"{base}/items"))
         users, items = users_job.result(), items_job.result()
     frame = features.review_features(rows, users, items)
-    labelled = write_and_reload(features.split_dataset(frame), f"{base}/split_frame", ["split"])
+    labelled = write_and_reload(label(frame), f"{base}/split_frame", ["split"])
     return {
         "model_frame": labelled.select(*features.MODEL_FRAME_COLUMNS),
         "split_frame": labelled,

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from revlens.operators import metrics, recommend, reports, segments, stats, training
+from revlens.operators import comparison, metrics, recommend, reports, segments, stats, training
 from revlens.plans.prepare import cleaned, split_frame_tables
 from revlens.plans.serve import labelled_rows, requests_table, store_bundle
 from revlens.sources.bundle import load_bundle
@@ -103,6 +103,20 @@ def serve_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compare_recommenders_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare the trained model with plain popularity and best ratings by their top ten lists.
+
+    The lists are stored; a hit is a product that the user rated highly in the test rows.
+    """
+    frame = split_frame_tables(spark, data_dir)["split_frame"]
+    factors = training.factor_tables(training.fit_als(_train_rows(frame)))
+    base = new_run_dir(spark, "compare_recommenders")
+    relevant = write_and_reload(comparison.relevant_items(frame), f"{base}/relevant")
+    lists = comparison.recommendation_lists(frame, relevant.select("user_id").distinct(), *factors)
+    catalog = _train_rows(frame).select("item_id").distinct()
+    return comparison.ranked_measures(write_and_reload(lists, f"{base}/lists"), relevant, catalog)
+
+
 def train_job(spark: SparkSession, data_dir: str, settings=None, parallelism: int = 8) -> DataFrame:
     """Tune on training rows, refit the best setting, report validation and test metrics, store all.
 
