@@ -8,7 +8,8 @@ node between it and the body holds the article; an enclosing ``article`` or
 the text and headings beside it, such as further sections.
 
 Menus, page headers, footers, sidebars, notices, adverts, forms, reader
-comments, scripts and styles are left out.  A null or empty page, or one
+comments, scripts and styles are left out; a form that wraps the article or
+most of the page's text is not.  A null or empty page, or one
 without text, gives an empty string.
 """
 
@@ -16,6 +17,7 @@ from __future__ import annotations
 
 import math
 import re
+from collections import Counter
 from dataclasses import dataclass, field
 from html.parser import HTMLParser
 
@@ -26,7 +28,7 @@ from pyspark.sql.types import StringType
 
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 SKIPPED = frozenset(
-    "script style noscript template iframe object svg canvas head title nav footer aside form "
+    "script style noscript template iframe object svg canvas head title nav footer aside "
     "button select textarea dialog menu".split()
 )
 BLOCKS = frozenset(
@@ -38,6 +40,11 @@ BOILERPLATE = frozenset(
     "cookie cookies disqus footer header menu nav navbar navigation newsletter notice popup promo "
     "related replies share sharing sidebar social sponsor sponsored subscribe widget".split()
 )
+# Words that say where or how boilerplate stands, as in "site-footer" and "comment-list".
+PLACES = frozenset(
+    "area bar block bottom box buttons container global left links list main page posts primary right secondary "
+    "section site slot top unit wrap wrapper".split()
+)
 ROLES = frozenset("navigation banner contentinfo complementary search form dialog alert".split())
 # An opening tag of the key closes an open element of the value.
 CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}}
@@ -48,6 +55,7 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Text beside the densest node has at least this share of the page's plain characters per tag.
 TEXT_SHARE = 1 / 3
 _SPACE = re.compile(r"\s+")
+_NAME_PART = re.compile(r"[a-z]+")
 
 
 @dataclass(eq=False)
@@ -73,8 +81,13 @@ def _is_boilerplate(tag: str, attrs: dict[str, str | None], parent: Node) -> boo
         return False
     if tag == "header":
         return not _within(parent, ("article", "main"))
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-    return any(part in BOILERPLATE for part in re.split(r"[^a-z]+", names))
+    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower().split()
+    return any(_names_boilerplate(set(_NAME_PART.findall(name))) for name in names)
+
+
+def _names_boilerplate(parts: set[str]) -> bool:
+    """Whether a class or id means boilerplate itself, unlike "has-sidebar" or "post-header"."""
+    return not parts.isdisjoint(BOILERPLATE) and parts <= BOILERPLATE | PLACES
 
 
 def _within(node: Node | None, tags: tuple[str, ...]) -> Node | None:
@@ -108,7 +121,7 @@ class _TreeBuilder(HTMLParser):
 
     def handle_endtag(self, tag):
         if tag not in VOID:
-            self._close_within({tag}, frozenset() if tag in BLOCKS | SKIPPED else BLOCKS)
+            self._close_within({tag}, frozenset() if tag in BLOCKS | SKIPPED or tag == "form" else BLOCKS)
 
     def handle_data(self, data):
         if self.open.tag == "head" and data.strip():
@@ -127,6 +140,22 @@ class _TreeBuilder(HTMLParser):
             self.open = node.parent
 
 
+def _skip_forms(nodes: list[Node]) -> None:
+    """Skip forms, except one that wraps an article or most of the page's text."""
+    if not any(n.tag == "form" for n in nodes):
+        return
+    chars, wraps = Counter(), set()
+    for node in reversed(nodes):
+        if not node.skipped:
+            chars[node] += sum(len(c.strip()) for c in node.children if isinstance(c, str))
+            chars[node.parent] += chars[node]
+            if node.tag in ("article", "main") or node in wraps:
+                wraps.add(node.parent)
+    for node in nodes:
+        small = node.tag == "form" and node not in wraps and 2 * chars[node] <= chars[nodes[0]]
+        node.skipped |= small or (node.parent is not None and node.parent.skipped)
+
+
 def _weigh(nodes: list[Node]) -> None:
     """Fill in counts, densities and sums; ``nodes`` lists parents before children."""
     for node in reversed(nodes):
@@ -246,6 +275,7 @@ def main_text(html: str | None) -> str:
     builder = _TreeBuilder()
     builder.feed(html)
     builder.close()
+    _skip_forms(builder.nodes)
     _weigh(builder.nodes)
     return "\n".join(_blocks(_main_node(builder.nodes)))
 

@@ -117,6 +117,24 @@ def test_main_text_has_all_sections_of_a_page_without_article():
         assert html_text.main_text(html).split("\n") == expected
 
 
+def test_main_text_survives_names_and_forms_around_it():
+    text = "".join(f"<p>Sentence {i} of a long article that goes on, and on.</p>" for i in range(6))
+    title, menu = "<h1>The title</h1>", "<div class='site-header'><a href='/'>Home</a></div>"
+    answers = "<div class='comment-list'><p>First reader says a thing.</p></div>"
+    search = "<form action='/find'>Search this site <input name='q'></form>"
+    expected = ["The title", *(f"Sentence {i} of a long article that goes on, and on." for i in range(6))]
+    for page in (
+        f"{menu}<div class='content has-sidebar'><article>{title}{text}</article></div>{answers}",
+        f"{menu}<div class='comments-closed'><article>{title}{text}{answers}</article></div>",
+        f"{menu}<article>{title}" + text.replace("<p>", "<div class='elementor-widget-container'><p>").replace(
+            "</p>", "</p></div>") + "</article>",
+        f"{menu}<article><div class='post-header'>{title}</div>{text}{search}</article>",
+        f"<form id='page'>{menu}<article>{title}{text}</article>{answers}</form>",
+        f"{search}<form id='page'>{menu}<div>{title}{text}</div>{answers}</form>",
+    ):
+        assert html_text.main_text(f"<html><body>{page}</body></html>").split("\n") == expected, page
+
+
 def test_main_text_of_pages_that_leave_the_head_open():
     text = "<p>A paragraph of the text.</p><p>And a second one.</p>"
     for start in ("<body>", "", "<body class='x'><div>"):
