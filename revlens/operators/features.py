@@ -11,7 +11,7 @@ otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.features import engagement_score, split_fraction, split_label, zscore
@@ -135,3 +135,40 @@ def split_dataset(
     """Label every model-frame row 'train', 'validation' or 'test' from a hash of its pair."""
     fraction = split_fraction(seed, "reviewerID", "asin")
     return model_frame.withColumn("split", split_label(fraction, train, validation))
+
+
+def _before_each_day(reviews: DataFrame, key: str, prefix: str) -> DataFrame:
+    """Per key and day with reviews: rating statistics and last day of the days before."""
+    rating = F.col("rating")
+    days = reviews.groupBy(key, "review_date").agg(
+        F.count(rating).alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares")
+    )
+    earlier = Window.partitionBy(key).orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    n, total, squares = (F.sum(c).over(earlier) for c in ("n", "total", "squares"))
+    known = days.select(key, "review_date", F.coalesce(n, F.lit(0)).alias("n"), total.alias("total"),
+                        squares.alias("squares"), F.max("review_date").over(earlier).alias(f"{prefix}_last"))
+    spread = F.greatest(F.col("squares") - F.col("total") * F.col("total") / F.col("n"), F.lit(0.0))
+    return known.select(
+        key, "review_date", F.col("n").alias(f"{prefix}_count"),
+        F.try_divide("total", "n").alias(f"{prefix}_avg"),
+        F.when(F.col("n") > 1, F.sqrt(spread / (F.col("n") - 1))).otherwise(0.0).alias(f"{prefix}_stddev"),
+        f"{prefix}_last",
+    )
+
+
+def point_in_time_features(clean: DataFrame) -> DataFrame:
+    """Each review with the rating statistics of its product and its user before its day.
+
+    Reviews of one day never count for each other, so a model trained on these
+    features sees nothing from the future.  Rows without user, rating or date
+    are left out.  Running sums go over one row per key and day, so a product
+    with very many reviews needs no large window.
+    """
+    rows = clean.select("reviewerID", "asin", "review_date", "rating", "weighted_rating").dropna(
+        subset=["reviewerID", "asin", "rating", "review_date"])
+    items, users = _before_each_day(rows, "asin", "item"), _before_each_day(rows, "reviewerID", "user")
+    joined = rows.join(items, ["asin", "review_date"]).join(users, ["reviewerID", "review_date"])
+    return joined.select(
+        *rows.columns, "item_count", "item_avg", "item_stddev", "user_count", "user_avg", "user_stddev",
+        F.datediff("review_date", "user_last").alias("days_since_last"),
+    )

@@ -258,3 +258,34 @@ def item_top_terms(clean: DataFrame, n: int = 10, text_col: str = "reviewText")
     )
     ranked = top_n_per_group(counts, ["asin"], [F.col("term_count").desc(), F.col("term").asc()], n)
     return ranked.select("asin", "rank", "term", "term_count")
+
+
+# ---------------------------------------------------------------- praise and complaints
+
+LIKED_RATING = 4.0
+MIN_SIDE_REVIEWS = 6
+
+
+def praise_and_complaints(clean: DataFrame, n: int = 10) -> DataFrame:
+    """Terms that set a product's liked reviews apart from the others, and the reverse.
+
+    A review likes the product if its rating is at least :data:`LIKED_RATING`.  Per
+    product with at least :data:`MIN_SIDE_REVIEWS` reviews of both kinds, terms are ranked by the
+    difference between the shares of reviews that name them.  Returns
+    ``(asin, side, rank, term, liked_share, other_share)``.
+    """
+    liked = F.col("rating") >= LIKED_RATING
+    rated = clean.where("rating IS NOT NULL").select("asin", "reviewText", liked.alias("liked"))
+    sides = [F.count_if("liked").alias("liked"), F.count_if(~F.col("liked")).alias("other")]
+    products = rated.groupBy(F.col("asin").alias("_asin")).agg(*[s.alias(f"all_{k}") for s, k in zip(sides, ("liked", "other"))])
+    products = products.where((F.col("all_liked") >= MIN_SIDE_REVIEWS) & (F.col("all_other") >= MIN_SIDE_REVIEWS))
+    named = with_terms(rated).select("asin", "liked", F.explode_outer(F.array_distinct("terms")).alias("term"))
+    counts = named.where("term IS NOT NULL").groupBy("asin", "term").agg(*sides)
+    shares = counts.join(products, F.col("asin") == F.col("_asin")).select(
+        "asin", "term", (F.col("liked") / F.col("all_liked")).alias("liked_share"),
+        (F.col("other") / F.col("all_other")).alias("other_share"))
+    gap = F.round(F.col("liked_share") - F.col("other_share"), 9)
+    sided = shares.withColumn("gap", gap).where("gap <> 0").withColumn(
+        "side", F.when(F.col("gap") > 0, "praise").otherwise("complaint"))
+    ranked = top_n_per_group(sided, ["asin", "side"], [F.abs("gap").desc(), F.col("term").asc()], n)
+    return ranked.select("asin", "side", "rank", "term", "liked_share", "other_share")

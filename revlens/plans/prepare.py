@@ -116,3 +116,10 @@ def split_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeatable 70/15/15 split of the model frame, stored with the frame."""
     labelled = split_frame_tables(spark, data_dir)["split_frame"]
     return labelled.select("userId", "itemId", "reviewerID", "asin", "weighted_rating", "split")
+
+
+def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store each dated review with what was known of its product and user before its day."""
+    rows = write_and_reload(cleaned(spark, data_dir).select(*features.MODELLING_COLUMNS, "review_date"),
+                            new_run_dir(spark, "dated_reviews"))
+    return write_and_reload(features.point_in_time_features(rows), new_run_dir(spark, "point_in_time_features"))

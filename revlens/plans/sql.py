@@ -296,3 +296,21 @@ FROM listed l CROSS JOIN range(1, 13) m(month)
 LEFT JOIN cells c ON c.asin = l.asin AND c.month = m.month
 LEFT JOIN site s ON s.month = m.month
 """
+
+# Each dated review with the ratings of its product and its user on earlier days.
+POINT_IN_TIME_FEATURES_SQL = _CLEAN + """,
+dated AS (
+  SELECT reviewerID, asin, review_date, rating, weighted_rating FROM clean
+  WHERE reviewerID IS NOT NULL AND rating IS NOT NULL AND review_date IS NOT NULL)
+SELECT reviewerID, asin, review_date, rating, weighted_rating,
+       count(*) OVER item AS item_count, avg(rating) OVER item AS item_avg,
+       coalesce(stddev_samp(rating) OVER item, 0) AS item_stddev,
+       count(*) OVER usr AS user_count, avg(rating) OVER usr AS user_avg,
+       coalesce(stddev_samp(rating) OVER usr, 0) AS user_stddev,
+       CAST(date_diff('day', max(review_date) OVER usr, review_date) AS INTEGER) AS days_since_last
+FROM dated
+WINDOW item AS (PARTITION BY asin ORDER BY review_date
+                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING),
+       usr AS (PARTITION BY reviewerID ORDER BY review_date
+               RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
+"""

@@ -134,6 +134,11 @@ def item_top_terms(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame
     return ops.item_top_terms(cleaned(spark, data_dir), n)
 
 
+def praise_and_complaints(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
+    """Per product, the terms of satisfied buyers and those of the others."""
+    return ops.praise_and_complaints(cleaned(spark, data_dir), n)
+
+
 def text_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every text measure of each review in one row."""
     docs = _docs(spark, data_dir)

@@ -204,3 +204,27 @@ SELECT s.reviewerID, s.asin, s.unixReviewTime, s.reviewText, s.pos_count, s.neg_
 FROM scored s LEFT JOIN per_doc p USING (doc_id)
 """
 )
+
+# Terms named by a larger share of a product's liked reviews than of its others, and the reverse.
+PRAISE_AND_COMPLAINTS_SQL = _CLEAN + f""",
+rated AS (
+  SELECT row_number() OVER () AS id, asin, rating >= 4 AS liked,
+         regexp_split_to_array(lower(reviewText), '[^a-zA-Z0-9_]+') AS tokens
+  FROM clean WHERE rating IS NOT NULL),
+products AS (
+  SELECT asin, count(*) FILTER (WHERE liked) AS l, count(*) FILTER (WHERE NOT liked) AS o
+  FROM rated GROUP BY asin HAVING l > 5 AND o > 5),
+named AS (SELECT DISTINCT id, asin, liked, unnest(tokens) AS term FROM rated),
+shares AS (
+  SELECT asin, term, count(*) FILTER (WHERE liked) / any_value(l) AS liked_share,
+         count(*) FILTER (WHERE NOT liked) / any_value(o) AS other_share
+  FROM named JOIN products USING (asin)
+  WHERE term <> '' AND NOT list_contains({_STOP_LIST}, term) GROUP BY asin, term),
+sided AS (
+  SELECT *, 'praise' AS side, round(liked_share - other_share, 9) AS gap FROM shares
+  UNION ALL SELECT *, 'complaint', round(other_share - liked_share, 9) FROM shares),
+ranked AS (
+  SELECT *, CAST(row_number() OVER (PARTITION BY asin, side ORDER BY gap DESC, term) AS INTEGER) AS rank
+  FROM sided WHERE gap > 0)
+SELECT asin, side, rank, term, liked_share, other_share FROM ranked WHERE rank <= 10
+"""

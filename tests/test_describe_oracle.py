@@ -35,6 +35,7 @@ CASES = [
     (describe.most_active_users, ref.MOST_ACTIVE_USERS_SQL),
     (describe.seasonal_patterns, ref.SEASONAL_PATTERNS_SQL),
     (describe.also_reviewed_products, ref.ALSO_REVIEWED_PRODUCTS_SQL),
+    (prepare.point_in_time_features, ref.POINT_IN_TIME_FEATURES_SQL),
 ]
 
 

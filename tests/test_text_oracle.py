@@ -27,6 +27,7 @@ CASES = [
     (text.keywords_by_tfidf, ref.KEYWORDS_BY_TFIDF_SQL),
     (text.item_top_terms, ref.ITEM_TOP_TERMS_SQL),
     (text.text_profile, ref.TEXT_PROFILE_SQL),
+    (text.praise_and_complaints, ref.PRAISE_AND_COMPLAINTS_SQL),
 ]
 
 
