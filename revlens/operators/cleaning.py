@@ -93,3 +93,28 @@ def quarantine_reviews(raw: DataFrame) -> DataFrame:
     """
     projected = project_reviews(raw)
     return projected.withColumn("reason", quarantine_reason()).where(F.col("reason").isNotNull())
+
+
+CURRENT_FIELDS = ["review_date", "rating", "weighted_rating", "reviewText"]
+
+
+def merge_reviews(stored: DataFrame, delivery: DataFrame) -> DataFrame:
+    """One current review per user and product of both tables, with its ``change``.
+
+    The current review has the latest date, then the highest rating, then the
+    highest weighted rating, then the greatest text; missing values come last.
+    So neither the order of deliveries nor a repeated one matters.  ``change``
+    is 'new' for a pair that was not stored, 'replaced' where the delivery
+    holds a later review, else 'kept'.  Rows without a user are left out.
+    """
+    review = F.struct(*CURRENT_FIELDS).alias("review")
+    rows = stored.select("reviewerID", "asin", review, F.lit(True).alias("was_stored")).unionByName(
+        delivery.select("reviewerID", "asin", review, F.lit(False).alias("was_stored")))
+    merged = rows.where("reviewerID IS NOT NULL").groupBy("reviewerID", "asin").agg(
+        F.max("review").alias("review"), F.max(F.when(F.col("was_stored"), F.col("review"))).alias("before"))
+    change = (
+        F.when(F.col("before").isNull(), "new")
+        .when(F.col("review").eqNullSafe(F.col("before")), "kept")
+        .otherwise("replaced")
+    )
+    return merged.select("reviewerID", "asin", "review.*", change.alias("change"))

@@ -7,7 +7,7 @@ task and never reaches one reducer as raw rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 HISTOGRAM_BINS = 50
@@ -202,3 +202,38 @@ def seasonal_patterns(clean: DataFrame, min_ratings: int = 10) -> DataFrame:
         "asin", "month", count.cast("bigint").alias("review_count"), (cell["total"] / cell["n"]).alias("avg_rating"),
         (share / (F.get("site", F.col("month") - 1) / F.col("site_n"))).alias("seasonal_index"),
     )
+
+
+MIN_PART_REVIEWS = 6
+
+
+def rating_shifts(clean: DataFrame, least: int = MIN_PART_REVIEWS) -> DataFrame:
+    """The date since which each product is rated most differently than before.
+
+    ``explained`` is the share of the ratings' squared deviation that the split
+    at that date accounts for; the earliest of equal dates counts.  Both parts
+    need ``least`` dated ratings; products rated always alike have no row.
+    Sums run over one row per product and day.
+    """
+    rating = F.col("rating")
+    days = clean.where("rating IS NOT NULL AND review_date IS NOT NULL").groupBy("asin", "review_date").agg(
+        F.count(rating).alias("n"), F.sum(rating).alias("total"), F.sum(rating * rating).alias("squares"),
+        F.min(rating).alias("low"), F.max(rating).alias("high"))
+    whole = Window.partitionBy("asin")
+    earlier = whole.orderBy("review_date").rowsBetween(Window.unboundedPreceding, -1)
+    splits = days.select(
+        "asin", "review_date", F.sum("n").over(earlier).alias("rows_before"), F.sum("total").over(earlier).alias("sum_before"),
+        F.sum("n").over(whole).alias("n"), F.sum("total").over(whole).alias("total"),
+        F.sum("squares").over(whole).alias("squares"), (F.min("low").over(whole) < F.max("high").over(whole)).alias("varies"),
+    ).withColumn("rows_after", F.col("n") - F.col("rows_before"))
+    splits = splits.where((F.col("rows_before") >= least) & (F.col("rows_after") >= least) & F.col("varies"))
+    means = splits.withColumn("avg_before", F.col("sum_before") / F.col("rows_before")).withColumn(
+        "avg_after", (F.col("total") - F.col("sum_before")) / F.col("rows_after"))
+    between = F.col("rows_before") * F.col("rows_after") / F.col("n") * (F.col("avg_before") - F.col("avg_after")) ** 2
+    explained = F.round(between / (F.col("squares") - F.col("total") * F.col("total") / F.col("n")), 9)
+    found = means.withColumn("explained", F.least(explained, F.lit(1.0)))
+    best = found.groupBy("asin").agg(F.min(F.struct(
+        (-F.col("explained")).alias("order"), F.col("review_date").alias("shift_date"),
+        "rows_before", "rows_after", "avg_before", "avg_after", "explained")).alias("best"))
+    return best.select("asin", *[f"best.{c}" for c in (
+        "shift_date", "rows_before", "rows_after", "avg_before", "avg_after", "explained")])

@@ -108,3 +108,8 @@ def seasonal_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def also_reviewed_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per product, the ten products most often reviewed by the same users."""
     return related.also_reviewed(model_frame_tables(spark, data_dir)["model_frame"])
+
+
+def rating_shifts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date since which each product is rated differently than before."""
+    return stats.rating_shifts(cleaned(spark, data_dir))

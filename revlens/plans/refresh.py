@@ -14,7 +14,7 @@ from revlens.operators.scoring import score_pairs
 from revlens.plans.prepare import cleaned, store_model_frame
 from revlens.plans.serve import labelled_rows, store_bundle
 from revlens.sources.bundle import Bundle, load_bundle
-from revlens.sources.publication import publish_model, published_model
+from revlens.sources.publication import publish, published_path
 from revlens.sources.storage import new_run_dir, write_and_reload
 
 LIVE_BEFORE = "2018-01-01"
@@ -85,18 +85,18 @@ def refresh_model(spark: SparkSession, reviews: DataFrame, store: str, new_path:
     It learns from the reviews dated before a day; the later ones decide.
     The live model is loaded as stored, and both models remain.
     """
-    live_path = published_model(spark, store)
+    live_path = published_path(spark, store)
     train_before(spark, reviews, before, new_path)
     latest = reviews.where(F.col("review_date") >= F.to_date(F.lit(before)))
     report = compare_models(spark, load_bundle(spark, live_path), load_bundle(spark, new_path), latest)
     better = report.where("published").first()["model"]
-    publish_model(spark, store, {"live": live_path, "new": new_path}[better])
+    publish(spark, store, {"live": live_path, "new": new_path}[better])
     return report
 
 
 def evaluate_published(spark: SparkSession, store: str, reviews: DataFrame) -> DataFrame:
     """Metrics of the published model over reviews, overall and by activity, without training."""
-    scored = score_reviews(load_bundle(spark, published_model(spark, store)), reviews)
+    scored = score_reviews(load_bundle(spark, published_path(spark, store)), reviews)
     return metrics.metrics_by_group(scored, "reviewerID", "weighted_rating")
 
 
@@ -104,5 +104,5 @@ def refresh_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish a model of the reviews before 2018, then refresh it with those up to July 2018."""
     base = new_run_dir(spark, "refresh_model")
     reviews = write_and_reload(dated_reviews(cleaned(spark, data_dir)), f"{base}/reviews")
-    publish_model(spark, f"{base}/published", train_before(spark, reviews, LIVE_BEFORE, f"{base}/live"))
+    publish(spark, f"{base}/published", train_before(spark, reviews, LIVE_BEFORE, f"{base}/live"))
     return refresh_model(spark, reviews, f"{base}/published", f"{base}/new")

@@ -314,3 +314,34 @@ WINDOW item AS (PARTITION BY asin ORDER BY review_date
        usr AS (PARTITION BY reviewerID ORDER BY review_date
                RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL 1 DAY PRECEDING)
 """
+
+# Current review per user and product after a delivery of reviews since 2017 meets those before 2018.
+MERGE_REVIEWS_SQL = _CLEAN + """,
+ranked AS (
+  SELECT *, bool_or(review_date IS NULL OR review_date < DATE '2018-01-01') OVER (PARTITION BY reviewerID, asin) AS stored,
+         row_number() OVER (PARTITION BY reviewerID, asin ORDER BY review_date DESC NULLS LAST, rating DESC NULLS LAST,
+                            weighted_rating DESC NULLS LAST, reviewText DESC) AS place
+  FROM clean WHERE reviewerID IS NOT NULL)
+SELECT reviewerID, asin, review_date, rating, weighted_rating, reviewText,
+       CASE WHEN NOT stored THEN 'new' WHEN review_date >= DATE '2018-01-01' THEN 'replaced' ELSE 'kept' END AS change
+FROM ranked WHERE place = 1
+"""
+
+# Per product the date that splits its ratings into the two parts with the least squared error.
+RATING_SHIFTS_SQL = _CLEAN + """,
+dated AS (SELECT asin, review_date, rating FROM clean WHERE rating IS NOT NULL AND review_date IS NOT NULL),
+dates AS (SELECT DISTINCT asin, review_date AS shift_date FROM dated),
+parts AS (
+  SELECT asin, shift_date, count(*) FILTER (WHERE review_date < shift_date) AS rows_before,
+         count(*) FILTER (WHERE review_date >= shift_date) AS rows_after,
+         avg(rating) FILTER (WHERE review_date < shift_date) AS avg_before,
+         avg(rating) FILTER (WHERE review_date >= shift_date) AS avg_after,
+         var_pop(rating) FILTER (WHERE review_date < shift_date) AS var_before,
+         var_pop(rating) FILTER (WHERE review_date >= shift_date) AS var_after, var_pop(rating) AS var_all
+  FROM dated JOIN dates USING (asin) GROUP BY asin, shift_date),
+scored AS (
+  SELECT *, round(1 - (rows_before * var_before + rows_after * var_after) / ((rows_before + rows_after) * var_all), 9) AS explained
+  FROM parts WHERE rows_before > 5 AND rows_after > 5 AND var_all > 0)
+SELECT asin, shift_date, rows_before, rows_after, avg_before, avg_after, explained FROM scored
+QUALIFY row_number() OVER (PARTITION BY asin ORDER BY explained DESC, shift_date) = 1
+"""

@@ -4,7 +4,7 @@ import os
 
 import pytest
 
-from revlens.plans import describe, prepare
+from revlens.plans import describe, ingest, prepare
 from revlens.plans import sql as ref
 from tests.oracle import assert_same_rows
 
@@ -36,6 +36,8 @@ CASES = [
     (describe.seasonal_patterns, ref.SEASONAL_PATTERNS_SQL),
     (describe.also_reviewed_products, ref.ALSO_REVIEWED_PRODUCTS_SQL),
     (prepare.point_in_time_features, ref.POINT_IN_TIME_FEATURES_SQL),
+    (describe.rating_shifts, ref.RATING_SHIFTS_SQL),
+    (ingest.merge_reviews_job, ref.MERGE_REVIEWS_SQL),
 ]
 
 
