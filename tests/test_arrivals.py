@@ -9,10 +9,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import related, tastes
+from revlens.operators import cleaning, related, tastes
 from revlens.operators.training import fit_als
 from revlens.plans import describe, ingest, prepare, streams, train
 from revlens.sources.bundle import load_bundle
+from revlens.sources.publication import publish
+from revlens.sources.storage import new_run_dir
 from revlens.streaming import jobs
 from tests.oracle import _norm
 
@@ -111,3 +113,18 @@ def test_factor_models_do_not_depend_on_parallelism(spark, sf0001):
     models = [fit_als(rows.repartition(n, "user_id"), max_iter=3, rank=4) for n in (2, 13)]
     one, other = ({r.id: np.array(r.features) for r in m.itemFactors.collect()} for m in models)
     assert max(np.abs(one[i] - other[i]).max() for i in one) < 1e-3
+
+
+def test_merged_reviews_do_not_depend_on_deliveries(spark, sf0001):
+    clean = prepare.cleaned(spark, sf0001).select("reviewerID", "asin", *cleaning.CURRENT_FIELDS)
+    pieces = [clean.where(f"pmod(xxhash64(reviewText), 3) = {k}") for k in range(3)]
+    expected = _rows(cleaning.merge_reviews(clean.limit(0), clean).drop("change"))
+    for order in ((0, 1, 2), (2, 0, 2, 1)):
+        store, first = (new_run_dir(spark, "test_merge") for _ in range(2))
+        clean.limit(0).write.parquet(first)
+        publish(spark, store, first)
+        for k in order:
+            merged = ingest.merge_delivery(spark, store, pieces[k])
+        assert _rows(merged.drop("change")) == expected
+    again = ingest.merge_delivery(spark, store, clean)
+    assert [r.change for r in again.select("change").distinct().collect()] == ["kept"]
