@@ -1,17 +1,25 @@
-"""Score texts for toxicity by learned word weights and clause rules.
+"""Score texts for toxicity with a grammar of composed weighted transducers.
 
-Insult words and stems are learned with weights from labelled documents.  A
-text is read clause by clause: a negation or a reporting verb before an insult
-lowers its weight, a person addressed in the clause raises it, and a threat
-needs both a threatening verb and a target.  An insult counts without a target.  The
-sum over matched clauses is mapped to a probability by a logistic curve fitted
-on the same labelled documents.
+Every clause of a text is read word by word.  The first transducer turns words
+into symbols: insults, with weights learned from labelled documents, threatening
+verbs, targets, negations and reporting verbs.  Four more pass these symbols on,
+each with its own rule and weight:
+
+* negation cancels a later threat of the clause and weakens a later insult;
+* reported speech weakens both;
+* a threatening verb and a target make a threat, in either order;
+* an insult weighs more once its clause has a target.
+
+Composed, they are one machine.  A clause matches if the machine writes an
+insult or a threat, and scores the weight of its path.  A logistic curve, fitted on
+the same labelled documents, turns the sum over all clauses into a probability.
 
 A null or empty text has no matched clause and gets the lowest score.
 """
 
 from __future__ import annotations
 
+import functools
 import math
 import re
 from dataclasses import dataclass
@@ -26,7 +34,6 @@ from revlens.sources.storage import new_run_dir, write_and_reload
 
 # Bound on the labelled documents the model is fitted on.
 MAX_LABELLED = 6000
-MAX_TERMS = 5000
 MIN_TOXIC_DOCS = 5
 MIN_WEIGHT = 3.0
 STEM = 5
@@ -37,10 +44,67 @@ REPORTED = frozenset("said says wrote quoted sagte schrieb dit écrit dijo escri
 TARGET = frozenset("you your he she they du ihr dich tu vous toi tú usted ustedes".split())
 THREAT = frozenset("kill hurt destroy beat töten schlagen tuer frapper matar golpear".split())
 
+_SYMBOLS = {
+    word: symbol
+    for symbol, words in (("negation", NEGATION), ("report", REPORTED), ("target", TARGET), ("threat", THREAT))
+    for word in words
+}
+
+# Transducers: (state, symbol read) to (next state, symbol written, weight).  They start in state 0.
+# A symbol without an arc is passed on at no weight, and the state stays.
+Arcs = dict[tuple[int, str], tuple[int, str, float]]
+DENIAL: Arcs = {
+    (0, "negation"): (1, "other", 0.0),
+    (1, "threat"): (1, "other", 0.0),
+    (1, "insult"): (1, "insult", -2.0),
+}
+QUOTATION: Arcs = {
+    (0, "report"): (1, "other", 0.0),
+    (1, "threat"): (1, "threat", -1.5),
+    (1, "insult"): (1, "insult", -1.5),
+}
+# State 1 waits for the target of a threatening verb, state 2 has a target.
+MENACE: Arcs = {
+    (0, "threat"): (1, "other", 0.0),
+    (0, "target"): (2, "target", 0.0),
+    (1, "target"): (2, "menace", MIN_WEIGHT),
+    (2, "threat"): (2, "menace", MIN_WEIGHT),
+}
+# State 1 has a target, state 2 an insult without one; state 3 has both.
+AIM: Arcs = {
+    (0, "target"): (1, "other", 0.0),
+    (0, "menace"): (1, "menace", 0.0),
+    (0, "insult"): (2, "insult", 0.0),
+    (1, "insult"): (3, "insult", 1.0),
+    (2, "target"): (3, "other", 1.0),
+    (2, "menace"): (3, "menace", 1.0),
+}
+MATCHES = ("insult", "menace")
+
 _CLAUSE = re.compile(r"[.!?;:,\n]+")
 _WORD = re.compile(r"\w+")
 
 
+def compose(first: Arcs, second: Arcs) -> Arcs:
+    """One transducer that passes what ``first`` writes through ``second``."""
+    symbols = {symbol for _, symbol in (*first, *second)}
+    numbers, waiting, arcs = {(0, 0): 0}, [(0, 0)], {}
+    while waiting:
+        left, right = state = waiting.pop()
+        for symbol in symbols:
+            next_left, passed, weight = first.get((left, symbol), (left, symbol, 0.0))
+            next_right, written, more = second.get((right, passed), (right, passed, 0.0))
+            reached = next_left, next_right
+            if reached not in numbers:
+                numbers[reached] = len(numbers)
+                waiting.append(reached)
+            arcs[numbers[state], symbol] = numbers[reached], written, weight + more
+    return arcs
+
+
+GRAMMAR = functools.reduce(compose, (DENIAL, QUOTATION, MENACE, AIM))
+
+
 @dataclass(frozen=True)
 class ToxicityModel:
     """Weights of insult words and stems, and the logistic curve over the clause sum."""
@@ -58,22 +122,19 @@ def _insult(word: str, weights: dict[str, float]) -> float:
 
 
 def clause_score(words: list[str], weights: dict[str, float]) -> float:
-    """Weight of one clause: its insults and threats, changed by the words around them."""
-    factor, insult, threat, target = 1.0, 0.0, False, False
+    """Weight of the path that a clause takes through the grammar; 0 unless the clause matches."""
+    state, total, matched = 0, 0.0, False
     for word in words:
-        if word in NEGATION:
-            factor = min(factor, 0.5)
-        elif word in REPORTED:
-            factor = min(factor, 0.6)
-        elif word in TARGET:
-            target = True
-        elif word in THREAT:
-            threat = True
-        else:
-            insult += factor * _insult(word, weights)
-    if threat and target:
-        insult += factor * MIN_WEIGHT
-    return insult * (1.2 if target else 1.0)
+        symbol, weight = _SYMBOLS.get(word), 0.0
+        if symbol is None:
+            weight = _insult(word, weights)
+            if not weight:
+                continue
+            symbol = "insult"
+        state, written, more = GRAMMAR[state, symbol]
+        total += weight + more
+        matched = matched or written in MATCHES
+    return max(total, 0.0) if matched else 0.0
 
 
 def text_score(text: str | None, weights: dict[str, float]) -> float:
@@ -132,8 +193,9 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = MAX_LAB
         F.sum((1 - F.col("toxic")).cast("long")).alias("others"),
     )
     known = counted.where(F.col("hits") >= MIN_TOXIC_DOCS).withColumn("weight", odds)
-    found = known.where(F.col("weight") >= MIN_WEIGHT).orderBy(F.desc("hits"), "term").limit(MAX_TERMS)
-    weights = {r["term"]: r["weight"] for r in found.collect()}
+    found = known.where(F.col("weight") >= MIN_WEIGHT)
+    # The labelled sample is bounded, and so are its terms.
+    weights = {r["term"]: r["weight"] for r in found.select("term", "weight").collect()}
     fitted = texts.select(_scores(weights)("text").alias("score"), "toxic").toPandas()
     if fitted["toxic"].nunique() < 2:
         return ToxicityModel(weights)

@@ -208,6 +208,30 @@ def test_toxicity_learns_insults(spark):
     assert toxicity.clause_score(["not", "blorf"], {"blorf": 4.0}) < toxicity.clause_score(["blorf"], {"blorf": 4.0})
 
 
+def test_clauses_are_scored_by_the_composed_grammar():
+    def score(clause):
+        return toxicity.clause_score(clause.split(), {"blorf": 4.0})
+
+    assert score("you blorf") == score("blorf you") > score("blorf") > score("he said blorf") - 1 > 0
+    assert score("blorf") > score("not blorf") > 0
+    assert score("kill you") == score("you will kill") > score("she said kill you") > 0
+    assert score("kill") == score("you") == score("never kill you") == score("") == 0
+
+
+def test_the_composed_grammar_equals_its_parts_in_turn():
+    parts = (toxicity.DENIAL, toxicity.QUOTATION, toxicity.MENACE, toxicity.AIM)
+    rng = random.Random(9)
+    for _ in range(500):
+        states, state = [0] * len(parts), 0
+        for symbol in rng.choices(["negation", "report", "target", "threat", "insult"], k=8):
+            state, written, weight = toxicity.GRAMMAR[state, symbol]
+            total = 0.0
+            for i, part in enumerate(parts):
+                states[i], symbol, more = part.get((states[i], symbol), (states[i], symbol, 0.0))
+                total += more
+            assert (written, weight) == (symbol, total)
+
+
 def test_neighbours_against_brute_force(spark):
     points = np.random.default_rng(1).normal(size=(600, 16))
     points[100:160] = points[100]
