@@ -28,20 +28,31 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     return kept.select("row.doc_id", "row.text", F.col("language").alias("lang"), "row.source", "row.n_chars")
 
 
-def _keep(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """Documents whose id has a kept verdict; rows without an id go."""
-    kept = verdicts.where("kept").select("doc_id").distinct()
-    return docs.select(*COLUMNS).join(kept, "doc_id", "left_semi")
+def _with_key(docs: DataFrame) -> DataFrame:
+    """The columns of documents and a key of the row's content, since ids may be missing or repeated."""
+    return docs.select(*COLUMNS, F.xxhash64(*COLUMNS, *(F.isnull(c) for c in COLUMNS)).alias("key"))
+
+
+def _by_key(keyed: DataFrame) -> DataFrame:
+    """The rows with their key in place of the id, for operators that give a verdict per id."""
+    return keyed.withColumn("doc_id", F.col("key")).drop("key")
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that fail the quality rules."""
-    return _keep(docs, quality.quality_verdicts(docs))
+    keyed = _with_key(docs)
+    kept = quality.quality_verdicts(_by_key(keyed)).where("kept").select(F.col("doc_id").alias("key"))
+    return keyed.join(kept, "key", "left_semi").select(*COLUMNS)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates; repeated ids keep one row."""
-    return _keep(docs, neardup.near_duplicates(docs)).dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near duplicates; missing ids come last."""
+    keyed = _with_key(docs)
+    groups = neardup.near_duplicates(_by_key(keyed)).select(F.col("doc_id").alias("key"), "component_id")
+    order = F.struct(F.isnull("doc_id"), "doc_id", "key")
+    first = groups.distinct().join(keyed.select("key", "doc_id"), "key").groupBy("component_id")
+    kept = first.agg(F.min_by("key", order).alias("key")).select("key")
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(*COLUMNS)
 
 
 def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
