@@ -1,7 +1,9 @@
 """Exact top-N and bounded candidates against brute force on small factor tables."""
 
 import random
+from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -124,3 +126,28 @@ def test_global_position_of_empty_input(spark):
     empty = spark.createDataFrame([], "key string, n bigint")
     assert ranking.with_global_position(empty, [F.col("key").asc()], "pos").count() == 0
     assert ranking.top_n(empty, [F.col("key").asc()], None).count() == 0
+
+
+def test_top_items_groups_that_cannot_matter_are_skipped():
+    rng = np.random.default_rng(3)
+    users, items = rng.random((50, 6)), rng.random((4000, 6)) * np.linspace(2, 0.01, 4000)[:, None]
+    row = SimpleNamespace(ublock=0, u_ids=np.arange(50), u_k=np.full(50, 5), u_feat=users.ravel(),
+                          h_users=np.arange(50), h_items=np.arange(50))
+    block, scored = scoring._UserBlock(row), []
+    plain = block._scores
+    block._scores = lambda who, ids, features: scored.append(len(who) * len(ids)) or plain(who, ids, features)
+    for at in range(0, 4000, 100):
+        block.meet(np.arange(at, at + 100), items[at : at + 100])
+    expected = users @ items.T
+    expected[np.arange(50), np.arange(50)] = -np.inf
+    assert (block.items == np.argsort(-expected, axis=1, kind="stable")[:, :5]).all()
+    assert sum(scored) < expected.size / 4
+
+
+def test_top_items_of_long_lists(spark):
+    items = spark.range(700).select(F.col("id").cast("int"), F.array((F.col("id") % 9).cast("float")).alias("features"))
+    users = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id int, features array<float>")
+    wanted = spark.createDataFrame([(1, 1_000_000_000), (2, 3)], "user_id int, k int")
+    got = scoring.top_items(wanted, users, items, None, block_size=64).orderBy("user_id", "rank").collect()
+    order = sorted(range(700), key=lambda i: (-(i % 9), i))
+    assert [r["item_id"] for r in got] == order + order[:3]
