@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from revlens.operators import ranking, recommend, reports, scoring
+from revlens.operators import ranking, recommend, reports, scoring, tastes
 
 
 def _factors(spark, ids, rank, rng, levels):
@@ -151,3 +151,14 @@ def test_top_items_of_long_lists(spark):
     got = scoring.top_items(wanted, users, items, None, block_size=64).orderBy("user_id", "rank").collect()
     order = sorted(range(700), key=lambda i: (-(i % 9), i))
     assert [r["item_id"] for r in got] == order + order[:3]
+
+
+def test_tastes_for_nearly_equal_products():
+    rng = np.random.default_rng(1)
+    factors = rng.random((20, 1, 30)) + 0.01 * rng.random((20, 8, 30))
+    squares = np.einsum("uij,uik->ujk", factors, factors) + 1e-6 * np.eye(30)
+    targets = np.einsum("uij,ui->uj", factors, rng.uniform(1, 6, (20, 8)))
+    tastes_ = tastes.nonnegative_solutions(squares, targets)
+    slope = np.einsum("ujk,uk->uj", squares, tastes_) - targets
+    assert (tastes_ >= 0).all() and slope.min() > -1e-6
+    assert np.abs(slope * tastes_).max() < 1e-6
