@@ -31,6 +31,8 @@ from revlens.sources.storage import new_run_dir, write_and_reload
 WINDOW = 1024
 END_ID = 0
 PIECES_PER_BLOCK = 800
+# Characters of text that a task encodes at a time, which bounds its memory.
+TEXT_CHARS = 4_000_000
 
 # Kinds of bytes that decide where a text can be cut.
 _PLAIN, _MARK = 1, 2
@@ -161,7 +163,7 @@ def _tokenize(path: str, window: int):
         for batch in batches:
             rows = []
             doc_ids = iter(batch["doc_id"])
-            for texts in text_batches(batch["text"].tolist()):
+            for texts in text_batches(batch["text"].tolist(), TEXT_CHARS):
                 for found in encode_distinct(texts, starts_token, encode):
                     doc_id, ids = next(doc_ids), np.append(found, END_ID).astype("<u4")
                     for start, length in cut_points(len(ids), window):

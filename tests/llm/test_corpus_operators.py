@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -328,3 +329,17 @@ def test_blocks_of_a_bucket_meet_in_pairs(spark):
     table = spark.createDataFrame(rows, "node long, shingles binary, sig binary")
     pairs = {tuple(r) for r in neardup._open_links(members, table, 0.8).collect()}
     assert pairs == {(i, i + 1) for i in range(0, 30, 2)}
+
+
+def test_packing_encodes_a_bounded_amount_of_text_at_a_time(monkeypatch):
+    sizes = []
+
+    def encode(texts, *_):
+        sizes.append(sum(map(len, texts)))
+        return [np.zeros(1, dtype=np.int32) for _ in texts]
+
+    monkeypatch.setattr(packing, "encode_distinct", encode)
+    docs = pd.DataFrame({"doc_id": range(5), "text": ["a" * 1_500_000] * 5})
+    found = pd.concat(packing._tokenize("unused", 1024)(iter([docs])))
+    assert list(found["doc_id"]) == list(range(5))
+    assert max(sizes) <= 4_000_000
