@@ -4,7 +4,9 @@ import random
 from types import SimpleNamespace
 
 import numpy as np
+import pandas as pd
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from revlens.operators import ranking, recommend, reports, scoring, tastes
@@ -144,6 +146,37 @@ def test_top_items_groups_that_cannot_matter_are_skipped():
     assert sum(scored) < expected.size / 4
 
 
+def test_top_items_spread_user_blocks_over_tasks_of_bounded_size(spark, monkeypatch):
+    def tasks(_):
+        def count(batches):
+            number = TaskContext.get().partitionId()
+            yield pd.DataFrame({"user_id": [number], "k": [1], "item_id": [sum(map(len, batches))], "score": [0.0]})
+
+        return count
+
+    monkeypatch.setattr(scoring, "_best_items", tasks)
+    monkeypatch.setattr(scoring, "BLOCKS_PER_TASK", 5)
+    factors = spark.range(160).select(F.col("id").cast("int"), F.array(F.col("id").cast("float")).alias("features"))
+    wanted = factors.select(F.col("id").alias("user_id"), F.lit(1).alias("k"))
+    history = wanted.select("user_id", F.col("user_id").alias("item_id"))
+    got = scoring.top_items(wanted, factors, factors, history, block_size=4).collect()
+    # 40 user blocks meet 10 item blocks.
+    assert sum(r["item_id"] for r in got) == 400
+    assert len(got) >= 80 and max(r["item_id"] for r in got) <= 5
+
+
+def test_top_items_with_equal_features_are_scored_once():
+    row = SimpleNamespace(ublock=0, u_ids=np.arange(50), u_k=np.full(50, 5), u_feat=np.ones(100),
+                          h_users=np.repeat(np.arange(50), 2), h_items=np.tile([0, 3], 50))
+    block, scored = scoring._UserBlock(row), []
+    plain = block._scores
+    block._scores = lambda who, ids, scores: scored.append(len(who) * len(ids)) or plain(who, ids, scores)
+    for at in [*range(100, 4000, 100), 0]:
+        block.meet(np.arange(at, at + 100), np.full((100, 2), 0.3))
+    assert (block.items == [1, 2, 4, 5, 6]).all()
+    assert sum(scored) <= 2 * 50 * 7
+
+
 def test_top_items_of_long_lists(spark):
     items = spark.range(700).select(F.col("id").cast("int"), F.array((F.col("id") % 9).cast("float")).alias("features"))
     users = spark.createDataFrame([(1, [1.0]), (2, [2.0])], "id int, features array<float>")
