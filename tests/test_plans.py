@@ -1,6 +1,8 @@
 """Physical plans: no Python in cleaning, pruned scans, no single-partition window over review rows."""
 
-from revlens.operators import features
+import re
+
+from revlens.operators import features, related
 from revlens.plans import describe, prepare
 
 
@@ -26,3 +28,10 @@ def test_model_frame_has_no_unpartitioned_window(spark, sf001):
     for line in plan.splitlines():
         if "Window [" in line:
             assert "windowspecdefinition(" not in line or "PARTITION" in line.upper() or "_rl_part" in line
+
+
+def test_pairs_of_products_are_shuffled_in_lists_of_the_rarer_product(spark):
+    rows = spark.createDataFrame([(1, 1), (1, 2), (2, 1), (2, 2), (2, 3)], "userId int, itemId int")
+    plan = _plan(related.shared_users(rows))
+    assert re.search(r"hashpartitioning\(second#", plan)
+    assert not re.search(r"hashpartitioning\((first|_groupingexpression)#", plan)
