@@ -2,6 +2,10 @@
 
 import re
 
+import pytest
+from pyspark.sql import functions as F
+
+from revlens.functions import text as tx
 from revlens.operators import features, related
 from revlens.plans import describe, prepare
 
@@ -35,3 +39,12 @@ def test_pairs_of_products_are_shuffled_in_lists_of_the_rarer_product(spark):
     plan = _plan(related.shared_users(rows))
     assert re.search(r"hashpartitioning\(second#", plan)
     assert not re.search(r"hashpartitioning\((first|_groupingexpression)#", plan)
+
+
+@pytest.mark.parametrize("measure, step, times", [
+    (tx.substring_sentiment, r"lower\(", 1),
+])
+def test_text_measures_compute_each_count_once(spark, measure, step, times):
+    plan = _plan(spark.range(1).select(measure(F.col("id").cast("string")).alias("found")))
+    project = next(line for line in plan.splitlines() if "AS found" in line)
+    assert len(re.findall(step, project)) == times
