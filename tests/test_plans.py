@@ -43,6 +43,9 @@ def test_pairs_of_products_are_shuffled_in_lists_of_the_rarer_product(spark):
 
 @pytest.mark.parametrize("measure, step, times", [
     (tx.substring_sentiment, r"lower\(", 1),
+    (tx.avg_word_length, r"regexp_\w+\(", 2),
+    (tx.punctuation_ratio, r"regexp_\w+\(", 2),
+    (tx.readability_grade, r"regexp_\w+\(", 4),
 ])
 def test_text_measures_compute_each_count_once(spark, measure, step, times):
     plan = _plan(spark.range(1).select(measure(F.col("id").cast("string")).alias("found")))
